@@ -40,11 +40,7 @@ def digits_number(c: Column | str, to: str = "int") -> Column:
 def compact_date(c: Column | str) -> Column:
     """Eight digits forming a real calendar date ``yyyyMMdd``, else NULL."""
     c = _col(c)
-    y = c.substr(1, 4).try_cast("int")
-    m = c.substr(5, 2).try_cast("int")
-    d = c.substr(7, 2).try_cast("int")
-    built = F.try_make_date(y, m, d) if hasattr(F, "try_make_date") else F.make_date(y, m, d)
-    return F.when(c.rlike(r"^[0-9]{8}$") & m.between(1, 12) & d.between(1, 31), built)
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def sex_label(c: Column | str) -> Column:

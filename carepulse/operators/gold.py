@@ -163,3 +163,36 @@ def extended_indicator(
         F.col("population").cast("long").alias("population"),
         ratio_half_up(F.col("admissions") * 1000, F.col("population"), 2).alias("admissions_per_1000"),
     )
+
+
+def facility_pressure(silver: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Admissions per bed for every facility with beds, with names and mean stay.
+
+    The admissions are reduced to one row per facility before the join, so
+    the join only ever sees facility-sized inputs, and a facility holding a
+    large share of the admissions is combined map-side first.
+    """
+    counts = (
+        silver.filter(F.col("facility_id").isNotNull())
+        .groupBy("facility_id")
+        .agg(F.count(F.lit(1)).alias("admissions"), mean_half_up("stay_days", 1).alias("avg_stay_days"))
+    )
+    beds = capacity.filter(F.col("facility_id").isNotNull() & (F.col("beds") > 0)).select(
+        "facility_id", "facility_name", "municipality_name", "beds", "public_beds"
+    )
+    return counts.join(beds, "facility_id").select(
+        "facility_id",
+        "admissions",
+        "avg_stay_days",
+        "facility_name",
+        "municipality_name",
+        "beds",
+        "public_beds",
+        ratio_half_up(F.col("admissions"), F.col("beds"), 2).alias("pressure"),
+    )
+
+
+def directory_codes(directory: DataFrame) -> DataFrame:
+    """Distinct (6-digit municipality code, name) pairs of the national directory."""
+    code = F.col("codigo_ibge").cast("long").cast("string").substr(1, 6).try_cast("int")
+    return directory.select(code.alias("municipality_id"), F.col("nome").alias("name")).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.functions.chapters import chapter_of
+from carepulse.functions.chapters import UNCLASSIFIED, chapter_of
 from carepulse.functions.parse import compact_date, decimal_number, digits_number, sex_label, whole_number
 from carepulse.functions.rounding import mean_half_up
 
@@ -85,3 +85,29 @@ def facility_municipality(silver: DataFrame) -> DataFrame:
         .select("facility_id", "municipality_id")
         .distinct()
     )
+
+
+def quality_report(raw: DataFrame) -> DataFrame:
+    """Per landed file: rows, rows failing each parsing or validity rule, and rows that survive cleaning.
+
+    One grouped pass over the landing; every check is a counted predicate,
+    so each file's counts are combined map-side before the shuffle.
+    """
+    stay = whole_number("DIAS_PERM")
+    amount = decimal_number("VAL_TOT")
+    bad_stay = stay.isNull() | (stay < 0)
+    bad_amount = amount.isNull() | (amount < 0)
+
+    def failing(cond, name):
+        return F.count(F.when(cond, 1)).alias(name)
+
+    return raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        failing(bad_stay, "bad_stay"),
+        failing(bad_amount, "bad_amount"),
+        failing(compact_date("DT_INTER").isNull(), "bad_admitted_on"),
+        failing(compact_date("DT_SAIDA").isNull(), "bad_discharged_on"),
+        failing(~F.coalesce(F.col("MUNIC_MOV").rlike(r"^[0-9]+$"), F.lit(False)), "bad_municipality"),
+        failing(chapter_of("DIAG_PRINC") == F.lit(UNCLASSIFIED), "unclassified"),
+        failing(~bad_stay & ~bad_amount, "kept"),
+    )

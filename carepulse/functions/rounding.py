@@ -47,9 +47,22 @@ def money_sum(c: Column | str) -> Column:
 
 
 def mean_decimal_half_up(c: Column | str, digits: int) -> Column:
-    """Aggregate: mean of a money column, summed exactly as a decimal, rounded half up."""
+    """Aggregate: mean of a money column, rounded half up from the exact value.
+
+    Amounts are summed as whole micro-units in a decimal, and the rounded
+    quotient is found with exact integer division, so the result does not
+    depend on partitioning and never rounds twice (Spark's decimal division
+    would keep only six decimals before the final rounding).
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(F.sum(c.cast(MONEY)) / F.count(c), digits).cast("double")
+    micros = F.sum(c.cast(MONEY) * F.lit(10**6)).cast("decimal(38,0)")
+    n = F.count(c).cast("decimal(38,0)")
+    unit = F.lit(10 ** (6 - digits)).cast("decimal(38,0)")
+    num = F.abs(micros) * 2 + n * unit
+    den = n * unit * 2
+    quotient = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
+    signed = F.when(micros < 0, -quotient).otherwise(quotient)
+    return F.when(n > 0, signed.cast("double") / F.lit(float(10**digits)))
 
 
 def mean_double_half_up(c: Column | str, digits: int) -> Column:

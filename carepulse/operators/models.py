@@ -10,6 +10,7 @@ that does not depend on partitioning or row order.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -87,14 +88,17 @@ def kmeans_profiles(df: DataFrame, features: list[str], k: int = 3, starts: int
     z = standardized(df, features, prefix="_z_")
     assembled = VectorAssembler(inputCols=[f"_z_{c}" for c in features], outputCol="_features").transform(z)
     assembled = assembled.cache()
-    best_model, best_cost = None, None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, featuresCol="_features", predictionCol="_cluster", maxIter=100, tol=1e-9).fit(
-            assembled
-        )
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best_model, best_cost = model, cost
+
+    def fit(i: int):
+        est = KMeans(k=k, seed=seed + i, featuresCol="_features", predictionCol="_cluster", maxIter=100, tol=1e-9)
+        model = est.fit(assembled)
+        return model.summary.trainingCost, i, model
+
+    # The starts are independent Spark jobs over the same cached input; they
+    # are submitted together so the cluster runs them side by side.
+    with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
+        fits = list(pool.map(fit, range(starts)))
+    best_model = min(fits, key=lambda f: (f[0], f[1]))[2]
     clustered = best_model.transform(assembled).withColumn("cluster", F.col("_cluster").cast("int"))
     ranks = clustered.groupBy("cluster").agg(F.avg("pressure").alias("_mean_pressure"))
     ranks = ranks.select(

@@ -49,8 +49,8 @@ def sheet_layout(sheets: DataFrame, check: bool = True) -> DataFrame:
     header_rows = headerish.groupBy("sheet_id").agg(F.min("row_no").alias("header_row"))
     all_sheets = sheets.select("sheet_id").distinct()
     header = (
-        sheets.join(header_rows, (sheets.sheet_id == header_rows.sheet_id) & (sheets.row_no == header_rows.header_row))
-        .select(header_rows.sheet_id, "header_row", F.posexplode("cells").alias("pos", "cell"))
+        sheets.join(header_rows.withColumnRenamed("header_row", "row_no"), ["sheet_id", "row_no"])
+        .select("sheet_id", F.col("row_no").alias("header_row"), F.posexplode("cells").alias("pos", "cell"))
         .withColumn("norm", _normalized(F.col("cell")))
     )
     aggs = []
@@ -92,7 +92,7 @@ def _check_layout(layout: DataFrame) -> None:
 
 
 def _cell(pos: str) -> Column:
-    return F.element_at(F.col("cells"), F.col(pos))
+    return F.try_element_at(F.col("cells"), F.col(pos))
 
 
 def _zero_padded(name: str, width: int) -> Column:

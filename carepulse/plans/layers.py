@@ -76,7 +76,9 @@ class Layers:
     # bronze
     @cached_property
     def bronze_admissions(self) -> DataFrame:
-        return bronze.ingest_admissions(self.raw_admissions, self.scope)
+        # The landing jobs fail when no admission file family is present; the
+        # analyses built on the landing need no extra pass over it to check.
+        return bronze.ingest_admissions(self.raw_admissions, self.scope, check_family=False)
 
     @cached_property
     def bronze_beds(self) -> DataFrame:

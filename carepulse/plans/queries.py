@@ -18,8 +18,9 @@ from carepulse.sources.tables import read_table
 
 
 def ingest_admissions(spark: SparkSession, root: str) -> DataFrame:
-    """Scoped admission records of the state's RD files, text unchanged."""
-    return Layers(spark, root).bronze_admissions
+    """Scoped admission records of the state's RD files, text unchanged; fails when no RD file landed."""
+    layers = Layers(spark, root)
+    return bronze.ingest_admissions(layers.raw_admissions, layers.scope)
 
 
 def ingest_beds(spark: SparkSession, root: str) -> DataFrame:

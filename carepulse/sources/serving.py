@@ -40,23 +40,21 @@ SERVING_SCHEMAS = {
 }
 
 
-def _order(*cols: Column) -> list[Column]:
-    return list(cols)
-
-
-# The row order of each exported file.
+# The row order of each exported file: (column, descending) pairs, NULLs last.
 EXPORT_ORDER = {
-    "monthly_seasonality": _order(F.col("year_month").asc_nulls_last()),
-    "capacity_indicator": _order(F.col("pressure").desc_nulls_last(), F.col("municipality_id").asc()),
-    "extended_indicator": _order(F.col("pressure").desc_nulls_last(), F.col("municipality_id").asc()),
-    "chapter_summary": _order(F.col("admissions").desc(), F.col("chapter").asc()),
-    "chapter_by_municipality": _order(
-        F.col("chapter").asc(), F.col("admissions").desc(), F.col("municipality_id").asc()
-    ),
-    "chapter_by_month": _order(F.col("chapter").asc(), F.col("year_month").asc(), F.col("period_year").asc()),
+    "monthly_seasonality": [("year_month", False)],
+    "capacity_indicator": [("pressure", True), ("municipality_id", False)],
+    "extended_indicator": [("pressure", True), ("municipality_id", False)],
+    "chapter_summary": [("admissions", True), ("chapter", False)],
+    "chapter_by_municipality": [("chapter", False), ("admissions", True), ("municipality_id", False)],
+    "chapter_by_month": [("chapter", False), ("year_month", False), ("period_year", False)],
 }
 
 
+def _order(name: str) -> list[Column]:
+    return [F.col(c).desc_nulls_last() if down else F.col(c).asc_nulls_last() for c, down in EXPORT_ORDER[name]]
+
+
 def column_names(schema_ddl: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in schema_ddl.split(",")]
 
@@ -71,7 +69,7 @@ def write_csv(table: DataFrame, name: str, folder: str) -> str:
     columns = column_names(SERVING_SCHEMAS[name])
     ordered = table.select(*columns)
     if name in EXPORT_ORDER:
-        ordered = ordered.orderBy(*EXPORT_ORDER[name])
+        ordered = ordered.orderBy(*_order(name))
     target = os.path.join(folder, name)
     ordered.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(target)
     files = [f for f in table.sparkSession.read.text(target).inputFiles() if f.endswith(".csv")]

@@ -92,7 +92,7 @@ def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
 def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A written layer table, with the columns in their declared order."""
     path = os.path.join(root, name)
-    if name == "silver_admissions":
+    if name == "silver_admissions" or name.startswith("silver_admissions"):
         return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*silver.SILVER_ADMISSION_COLUMNS)
     return spark.read.parquet(path)
 
@@ -318,3 +318,25 @@ def ad_hoc_sql(spark: SparkSession, root: str) -> DataFrame:
     """Ad-hoc SQL over the gold views: the public-share question with a bound floor."""
     register_gold_views(spark, root)
     return run_sql(spark, PUBLIC_SHARE_QUESTION, {"min_admissions": 1})
+
+
+# ---------------------------------------------------------------- month replacement
+
+
+def replace_months(run: DataFrame, table: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Apply the landing and silver rules to one delivery and replace only its months in ``table``.
+
+    The silver table is partitioned by competence year and month and written
+    with dynamic partition overwrite: the months present in the delivery are
+    replaced whole, every other month is left untouched, and a delivery
+    stopped midway commits nothing, so no partial month is ever visible.
+    Delivering the same months again leaves the table unchanged.
+    """
+    rows = silver.silver_admissions(bronze.ingest_admissions(run, scope, check_family=False))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITIONS["silver_admissions"])
+        .parquet(table)
+    )
+    return read_layer(run.sparkSession, os.path.dirname(table), os.path.basename(table))

@@ -8,6 +8,8 @@ decimal, so totals and means do not depend on partitioning or row order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,25 +48,40 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(c.cast(MONEY)).cast("double")
 
 
-def mean_decimal_half_up(c: Column | str, digits: int) -> Column:
-    """Aggregate: mean of a money column, rounded half up from the exact value.
+def micros(c: Column | str) -> Column:
+    """A money value as whole micro-units (exact for amounts with at most six decimals)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (c.cast(MONEY) * F.lit(10**6)).cast("decimal(38,0)")
 
-    Amounts are summed as whole micro-units in a decimal, and the rounded
-    quotient is found with exact integer division, so the result does not
-    depend on partitioning and never rounds twice (Spark's decimal division
-    would keep only six decimals before the final rounding).
+
+def mean_micros_half_up(total_micros: Column, n: Column, digits: int) -> Column:
+    """round_half_up(total_micros / 10**6 / n, digits) by exact integer division; NULL when n is 0 or NULL.
+
+    Summing whole micro-units and dividing with integer arithmetic keeps the
+    result independent of partitioning and never rounds twice (Spark's
+    decimal division would keep only six decimals before the final rounding).
     """
-    c = F.col(c) if isinstance(c, str) else c
-    micros = F.sum(c.cast(MONEY) * F.lit(10**6)).cast("decimal(38,0)")
-    n = F.count(c).cast("decimal(38,0)")
+    total = total_micros.cast("decimal(38,0)")
+    n = n.cast("decimal(38,0)")
     unit = F.lit(10 ** (6 - digits)).cast("decimal(38,0)")
-    num = F.abs(micros) * 2 + n * unit
+    num = F.abs(total) * 2 + n * unit
     den = n * unit * 2
     quotient = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
-    signed = F.when(micros < 0, -quotient).otherwise(quotient)
+    signed = F.when(total < 0, -quotient).otherwise(quotient)
     return F.when(n > 0, signed.cast("double") / F.lit(float(10**digits)))
 
 
+def micros_to_double(total_micros: Column) -> Column:
+    """A sum of micro-units back in money units, as a double."""
+    return (total_micros.cast("decimal(38,0)") * F.lit(Decimal("0.000001"))).cast("double")
+
+
+def mean_decimal_half_up(c: Column | str, digits: int) -> Column:
+    """Aggregate: mean of a money column, rounded half up from the exact value."""
+    c = F.col(c) if isinstance(c, str) else c
+    return mean_micros_half_up(F.sum(micros(c)), F.count(c), digits)
+
+
 def mean_double_half_up(c: Column | str, digits: int) -> Column:
     """Aggregate: mean of a measure column, rounded half up at its decimal representation."""
     c = F.col(c) if isinstance(c, str) else c

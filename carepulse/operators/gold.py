@@ -1,9 +1,12 @@
 """Gold tables: volume, capacity, pressure, chapters and seasonality.
 
-Every table is a grouped aggregation over the silver admissions. Spark's
-hash aggregate combines partially on the map side, so a municipality that
-holds a large share of the admissions is reduced inside each input task
-before the shuffle and never concentrates raw rows in one task.
+The admissions are first reduced to cells (one row per competence month,
+chapter, municipality and facility with exact integer sums); every
+admission-based gold table is an exact re-aggregation of those cells.
+Spark's hash aggregate combines partially on the map side, so a
+municipality that holds a large share of the admissions is reduced inside
+each input task before the shuffle and never concentrates raw rows in one
+task.
 Joins are left to the optimizer: with adaptive execution on, Spark
 broadcasts a side only when its measured size is under the broadcast
 threshold and otherwise shuffles both sides on the municipality key.
@@ -14,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.functions.rounding import mean_decimal_half_up, mean_half_up, money_sum, ratio_half_up
+from carepulse.functions.rounding import mean_micros_half_up, micros, micros_to_double, ratio_half_up
 
 
 def year_month(year: str = "period_year", month: str = "period_month"):
@@ -24,26 +27,64 @@ def year_month(year: str = "period_year", month: str = "period_month"):
     return (y * 100 + m).alias("year_month")
 
 
-def monthly_seasonality(silver: DataFrame) -> DataFrame:
-    """Admissions, mean stay and amounts per competence month."""
-    return silver.groupBy("period_year", "period_month").agg(
+CELL_KEYS = ["period_year", "period_month", "chapter", "municipality_id", "facility_id"]
+
+
+def admission_cells(silver: DataFrame) -> DataFrame:
+    """The admissions reduced to one row per competence month, chapter, municipality and facility.
+
+    Each cell keeps exact integer sums (row count, stay and age totals with
+    their non-NULL counts, amount total in micro-units), so every gold table
+    is an exact re-aggregation of the cells. The cells are far fewer than the
+    admissions and are built in one pass with map-side partial aggregation:
+    a municipality or facility holding a large share of the admissions is
+    combined inside each input task and never concentrates raw rows in one
+    task. Within one query plan every gold table built from the same cells
+    shares one scan of the admissions and one exchange.
+    """
+    return silver.groupBy(*CELL_KEYS).agg(
         F.count(F.lit(1)).alias("admissions"),
-        mean_half_up("stay_days", 1).alias("avg_stay_days"),
-        mean_decimal_half_up("amount", 2).alias("avg_amount"),
-        money_sum("amount").alias("total_amount"),
+        F.sum(F.col("stay_days").cast("long")).alias("stay_sum"),
+        F.count("stay_days").alias("stay_n"),
+        F.sum(F.col("age").cast("long")).alias("age_sum"),
+        F.count("age").alias("age_n"),
+        F.sum(micros("amount")).cast("decimal(38,0)").alias("amount_micros"),
+        F.count("amount").alias("amount_n"),
+    )
+
+
+def _admissions():
+    return F.sum("admissions").cast("long").alias("admissions")
+
+
+def _mean_stay():
+    return ratio_half_up(F.sum("stay_sum"), F.sum("stay_n"), 1).alias("avg_stay_days")
+
+
+def _mean_amount():
+    return mean_micros_half_up(F.sum("amount_micros"), F.sum("amount_n"), 2).alias("avg_amount")
+
+
+def monthly_seasonality(cells: DataFrame) -> DataFrame:
+    """Admissions, mean stay and amounts per competence month."""
+    return cells.groupBy("period_year", "period_month").agg(
+        _admissions(),
+        _mean_stay(),
+        _mean_amount(),
+        micros_to_double(F.sum("amount_micros")).alias("total_amount"),
     ).select("period_year", "period_month", "admissions", "avg_stay_days", "avg_amount", "total_amount", year_month())
 
 
-def municipality_volume(silver: DataFrame) -> DataFrame:
+def municipality_volume(cells: DataFrame) -> DataFrame:
     """Volume, mean stay, age, amount and distinct facilities per treating municipality."""
     return (
-        silver.filter(F.col("municipality_id").isNotNull())
+        cells.filter(F.col("municipality_id").isNotNull())
         .groupBy("municipality_id")
         .agg(
-            F.count(F.lit(1)).alias("admissions"),
-            mean_half_up("stay_days", 1).alias("avg_stay_days"),
-            mean_half_up("age", 1).alias("avg_age"),
-            mean_decimal_half_up("amount", 2).alias("avg_amount"),
+            _admissions(),
+            _mean_stay(),
+            ratio_half_up(F.sum("age_sum"), F.sum("age_n"), 1).alias("avg_age"),
+            _mean_amount(),
             F.countDistinct("facility_id").alias("facilities"),
         )
     )
@@ -76,13 +117,9 @@ def capacity_indicator(volume: DataFrame, capacity: DataFrame) -> DataFrame:
     )
 
 
-def chapter_summary(silver: DataFrame) -> DataFrame:
+def chapter_summary(cells: DataFrame) -> DataFrame:
     """Admissions, mean stay and mean amount per diagnosis chapter."""
-    return silver.groupBy("chapter").agg(
-        F.count(F.lit(1)).alias("admissions"),
-        mean_half_up("stay_days", 1).alias("avg_stay_days"),
-        mean_decimal_half_up("amount", 2).alias("avg_amount"),
-    )
+    return cells.groupBy("chapter").agg(_admissions(), _mean_stay(), _mean_amount())
 
 
 def population_names(population: DataFrame | None) -> DataFrame | None:
@@ -95,12 +132,10 @@ def population_names(population: DataFrame | None) -> DataFrame | None:
     )
 
 
-def chapter_by_municipality(silver: DataFrame, population: DataFrame | None) -> DataFrame:
+def chapter_by_municipality(cells: DataFrame, population: DataFrame | None) -> DataFrame:
     """Admissions per chapter and treating municipality, named from the population table."""
     counts = (
-        silver.filter(F.col("municipality_id").isNotNull())
-        .groupBy("chapter", "municipality_id")
-        .agg(F.count(F.lit(1)).alias("admissions"))
+        cells.filter(F.col("municipality_id").isNotNull()).groupBy("chapter", "municipality_id").agg(_admissions())
     )
     names = population_names(population)
     if names is None:
@@ -110,11 +145,11 @@ def chapter_by_municipality(silver: DataFrame, population: DataFrame | None) ->
     )
 
 
-def chapter_by_month(silver: DataFrame) -> DataFrame:
+def chapter_by_month(cells: DataFrame) -> DataFrame:
     """Admissions per chapter and competence month."""
     return (
-        silver.groupBy("chapter", "period_year", "period_month")
-        .agg(F.count(F.lit(1)).alias("admissions"))
+        cells.groupBy("chapter", "period_year", "period_month")
+        .agg(_admissions())
         .select("chapter", "period_year", "period_month", "admissions", year_month())
     )
 
@@ -165,18 +200,13 @@ def extended_indicator(
     )
 
 
-def facility_pressure(silver: DataFrame, capacity: DataFrame) -> DataFrame:
+def facility_pressure(cells: DataFrame, capacity: DataFrame) -> DataFrame:
     """Admissions per bed for every facility with beds, with names and mean stay.
 
     The admissions are reduced to one row per facility before the join, so
-    the join only ever sees facility-sized inputs, and a facility holding a
-    large share of the admissions is combined map-side first.
+    the join only ever sees facility-sized inputs.
     """
-    counts = (
-        silver.filter(F.col("facility_id").isNotNull())
-        .groupBy("facility_id")
-        .agg(F.count(F.lit(1)).alias("admissions"), mean_half_up("stay_days", 1).alias("avg_stay_days"))
-    )
+    counts = cells.filter(F.col("facility_id").isNotNull()).groupBy("facility_id").agg(_admissions(), _mean_stay())
     beds = capacity.filter(F.col("facility_id").isNotNull() & (F.col("beds") > 0)).select(
         "facility_id", "facility_name", "municipality_name", "beds", "public_beds"
     )

@@ -93,18 +93,23 @@ class Layers:
     def capacity(self) -> DataFrame:
         return silver.facility_capacity(self.bronze_beds)
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        return gold.admission_cells(self.admissions)
+
     @cached_property
     def bridge(self) -> DataFrame:
-        return silver.facility_municipality(self.admissions)
+        # The distinct (facility, municipality) pairs of the cells are those of the admissions.
+        return silver.facility_municipality(self.cells)
 
     # gold
     @cached_property
     def seasonality(self) -> DataFrame:
-        return gold.monthly_seasonality(self.admissions)
+        return gold.monthly_seasonality(self.cells)
 
     @cached_property
     def volume(self) -> DataFrame:
-        return gold.municipality_volume(self.admissions)
+        return gold.municipality_volume(self.cells)
 
     @cached_property
     def municipality_capacity(self) -> DataFrame:
@@ -116,15 +121,15 @@ class Layers:
 
     @cached_property
     def chapter_summary(self) -> DataFrame:
-        return gold.chapter_summary(self.admissions)
+        return gold.chapter_summary(self.cells)
 
     @cached_property
     def by_municipality(self) -> DataFrame:
-        return gold.chapter_by_municipality(self.admissions, self.population)
+        return gold.chapter_by_municipality(self.cells, self.population)
 
     @cached_property
     def by_month(self) -> DataFrame:
-        return gold.chapter_by_month(self.admissions)
+        return gold.chapter_by_month(self.cells)
 
     @cached_property
     def dominant(self) -> DataFrame:
@@ -142,7 +147,7 @@ class Layers:
 
     @cached_property
     def facility_pressure(self) -> DataFrame:
-        return gold.facility_pressure(self.admissions, self.capacity)
+        return gold.facility_pressure(self.cells, self.capacity)
 
     @cached_property
     def directory_codes(self) -> DataFrame:

@@ -147,18 +147,19 @@ def gold_tables(
     admissions: DataFrame, capacity: DataFrame, bridge: DataFrame, population: DataFrame | None
 ) -> dict[str, DataFrame]:
     """The eight gold tables as plans over the given silver tables."""
-    volume = gold.municipality_volume(admissions)
+    cells = gold.admission_cells(admissions)
+    volume = gold.municipality_volume(cells)
     muni_capacity = gold.municipality_capacity(capacity, bridge)
     indicator = gold.capacity_indicator(volume, muni_capacity)
-    by_municipality = gold.chapter_by_municipality(admissions, population)
+    by_municipality = gold.chapter_by_municipality(cells, population)
     return {
-        "monthly_seasonality": gold.monthly_seasonality(admissions),
+        "monthly_seasonality": gold.monthly_seasonality(cells),
         "municipality_volume": volume,
         "municipality_capacity": muni_capacity,
         "capacity_indicator": indicator,
-        "chapter_summary": gold.chapter_summary(admissions),
+        "chapter_summary": gold.chapter_summary(cells),
         "chapter_by_municipality": by_municipality,
-        "chapter_by_month": gold.chapter_by_month(admissions),
+        "chapter_by_month": gold.chapter_by_month(cells),
         "extended_indicator": gold.extended_indicator(
             indicator, gold.dominant_chapter(by_municipality), population
         ),
@@ -170,34 +171,33 @@ def build_gold_tables(
 ) -> dict[str, DataFrame]:
     """Write the eight gold tables from the stored silver tables; return them read back.
 
-    The tables are written in lineage order and each later table is built
-    from the stored earlier ones, so nothing upstream is recomputed.
+    The admissions are read once, into the stored admission cells; every
+    other table is written in lineage order from stored earlier tables, so
+    nothing upstream is recomputed and a lost executor only redoes the
+    table being written.
     """
     admissions = read_layer(spark, silver_root, "silver_admissions")
     capacity = read_layer(spark, silver_root, "facility_capacity")
     bridge = read_layer(spark, silver_root, "facility_municipality")
+    cells = write_table(gold.admission_cells(admissions), out, "admission_cells")
     stored: dict[str, DataFrame] = {}
-    stored["monthly_seasonality"] = write_table(gold.monthly_seasonality(admissions), out, "monthly_seasonality")
-    stored["municipality_volume"] = write_table(gold.municipality_volume(admissions), out, "municipality_volume")
-    stored["municipality_capacity"] = write_table(
-        gold.municipality_capacity(capacity, bridge), out, "municipality_capacity"
-    )
-    stored["capacity_indicator"] = write_table(
-        gold.capacity_indicator(stored["municipality_volume"], stored["municipality_capacity"]),
-        out,
-        "capacity_indicator",
-    )
-    stored["chapter_summary"] = write_table(gold.chapter_summary(admissions), out, "chapter_summary")
-    stored["chapter_by_municipality"] = write_table(
-        gold.chapter_by_municipality(admissions, population), out, "chapter_by_municipality"
-    )
-    stored["chapter_by_month"] = write_table(gold.chapter_by_month(admissions), out, "chapter_by_month")
-    stored["extended_indicator"] = write_table(
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        stored[name] = write_table(df, out, name)
+        return stored[name]
+
+    put("monthly_seasonality", gold.monthly_seasonality(cells))
+    put("municipality_volume", gold.municipality_volume(cells))
+    put("municipality_capacity", gold.municipality_capacity(capacity, bridge))
+    put("capacity_indicator", gold.capacity_indicator(stored["municipality_volume"], stored["municipality_capacity"]))
+    put("chapter_summary", gold.chapter_summary(cells))
+    put("chapter_by_municipality", gold.chapter_by_municipality(cells, population))
+    put("chapter_by_month", gold.chapter_by_month(cells))
+    put(
+        "extended_indicator",
         gold.extended_indicator(
             stored["capacity_indicator"], gold.dominant_chapter(stored["chapter_by_municipality"]), population
         ),
-        out,
-        "extended_indicator",
     )
     return stored
 

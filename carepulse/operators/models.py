@@ -226,8 +226,11 @@ def target_correlation(base: DataFrame) -> DataFrame:
     for c in MODEL_FEATURES:
         x = F.col(c).cast("double")
         y = F.col("pressure").cast("double")
+        # covariance over the product of deviations; try_divide gives NULL for a
+        # constant column where corr would raise under ANSI mode
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
         ok = (F.count(F.lit(1)) >= 2) & (F.stddev_pop(x) > 0) & (F.stddev_pop(y) > 0)
-        aggs.append(F.when(ok, F.corr(x, y)).alias(c))
+        aggs.append(F.when(ok, r).alias(c))
     wide = rows.agg(*aggs)
     stack = ", ".join(f"'{c}', `{c}`" for c in MODEL_FEATURES)
     long = wide.select(F.expr(f"stack({len(MODEL_FEATURES)}, {stack}) as (feature, correlation)"))

@@ -51,7 +51,8 @@ ENOUGH_RECORDS = 300
 
 
 def _is_object(body: Column) -> Column:
-    return F.ltrim(body).startswith("{")
+    """True when the text, after any leading white space (line breaks included), opens an object."""
+    return body.rlike(r"^\s*\{")
 
 
 def page_records(body: Column, schema) -> Column:
@@ -70,7 +71,7 @@ def _canonical(record: Column) -> Column:
         lambda e: F.struct(
             e["key"].alias("key"),
             F.when(
-                F.ltrim(e["value"]).startswith("{"),
+                _is_object(e["value"]),
                 F.to_json(F.array_sort(F.map_entries(F.from_json(e["value"], LOOSE_RECORD)))),
             )
             .otherwise(e["value"])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import mean_double_half_up
 from carepulse.operators.ranking import asc, desc_nulls_last, numbered, top_n
+from carepulse.sources.tables import workspace
 
 CLUSTER_FEATURES = ["pressure", "beds", "avg_stay_days"]
 MODEL_FEATURES = ["avg_stay_days", "facilities", "public_bed_share", "dominant_share"]
@@ -31,17 +32,23 @@ BALANCED = "Equilibrado"
 IDLE_CAPACITY = "Capacidade ociosa (pode receber pacientes)"
 
 
-def standardized(df: DataFrame, features: list[str], prefix: str = "z_") -> DataFrame:
-    """Add z-scores of ``features``: mean removed, divided by the population standard deviation.
+# Rows of a modelled table per partition: the tables hold one row per
+# municipality or facility, so a few partitions carry them and each k-means
+# iteration is not dominated by scheduling many near-empty tasks.
+ROWS_PER_PARTITION = 50_000
 
-    A constant feature becomes 0. The means and deviations are one Spark
-    aggregate; the single row of statistics is read back and applied as
-    literals.
-    """
-    stats = df.agg(
+
+def feature_stats(df: DataFrame, features: list[str]):
+    """One row: the row count and each feature's mean and population standard deviation."""
+    return df.agg(
+        F.count(F.lit(1)).alias("_n"),
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in features],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in features],
     ).first()
+
+
+def with_z(df: DataFrame, features: list[str], stats, prefix: str = "z_") -> DataFrame:
+    """Add z-scores of ``features`` from precomputed statistics; a constant feature becomes 0."""
     out = df
     for c in features:
         mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
@@ -53,6 +60,15 @@ def standardized(df: DataFrame, features: list[str], prefix: str = "z_") -> Data
     return out
 
 
+def standardized(df: DataFrame, features: list[str], prefix: str = "z_") -> DataFrame:
+    """Add z-scores of ``features``: mean removed, divided by the population standard deviation.
+
+    A constant feature becomes 0. The means and deviations are one Spark
+    aggregate; its single row is read back and applied as literals.
+    """
+    return with_z(df, features, feature_stats(df, features), prefix)
+
+
 def complete_cluster_rows(extended: DataFrame) -> DataFrame:
     """Flagship rows with all three clustering features present."""
     return extended.filter(
@@ -76,7 +92,9 @@ def profile_label(rank_col: str = "profile_rank"):
     )
 
 
-def kmeans_profiles(df: DataFrame, features: list[str], k: int = 3, starts: int = 10, seed: int = SEED) -> DataFrame:
+def kmeans_profiles(
+    df: DataFrame, features: list[str], key: str, k: int = 3, starts: int = 10, seed: int = SEED
+) -> DataFrame:
     """Cluster rows on standardized ``features``; add cluster, profile_rank and profile.
 
     k-means is fitted ``starts`` times with seeds seed, seed+1, ... and the
@@ -85,9 +103,14 @@ def kmeans_profiles(df: DataFrame, features: list[str], k: int = 3, starts: int
     """
     if not 2 <= k <= 6:
         raise ValueError("k must lie between 2 and 6")
-    z = standardized(df, features, prefix="_z_")
+    rows = df.cache()
+    stats = feature_stats(rows, features)
+    parts = max(1, math.ceil(stats["_n"] / ROWS_PER_PARTITION))
+    z = with_z(rows, features, stats, prefix="_z_")
     assembled = VectorAssembler(inputCols=[f"_z_{c}" for c in features], outputCol="_features").transform(z)
-    assembled = assembled.cache()
+    # Sorted by key and coalesced, every run sees the same rows in the same
+    # partitions, so the seeded starts give the same clustering every time.
+    assembled = assembled.orderBy(key).coalesce(parts).cache()
 
     def fit(i: int):
         est = KMeans(k=k, seed=seed + i, featuresCol="_features", predictionCol="_cluster", maxIter=100, tol=1e-9)
@@ -108,13 +131,17 @@ def kmeans_profiles(df: DataFrame, features: list[str], k: int = 3, starts: int
         ),
     )
     out = clustered.join(ranks, "cluster").withColumn("profile", profile_label())
+    # Write the small result to the checkpoint folder so the cached inputs can be released.
+    workspace(df.sparkSession)
+    result = out.drop("_features", "_cluster", *[f"_z_{c}" for c in features]).checkpoint()
     assembled.unpersist()
-    return out.drop("_features", "_cluster", *[f"_z_{c}" for c in features])
+    rows.unpersist()
+    return result
 
 
 def cluster_municipalities(extended: DataFrame, k: int = 3) -> DataFrame:
     """Pressure profiles of the municipalities with complete clustering features."""
-    out = kmeans_profiles(complete_cluster_rows(extended), CLUSTER_FEATURES, k=k)
+    out = kmeans_profiles(complete_cluster_rows(extended), CLUSTER_FEATURES, "municipality_id", k=k)
     return out.select(
         "municipality_id",
         "pressure",
@@ -131,7 +158,7 @@ def cluster_facilities(facility_pressure: DataFrame, k: int = 3) -> DataFrame:
     filled = facility_pressure.select(
         "*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f_{c}") for c in CLUSTER_FEATURES]
     )
-    out = kmeans_profiles(filled, [f"_f_{c}" for c in CLUSTER_FEATURES], k=k)
+    out = kmeans_profiles(filled, [f"_f_{c}" for c in CLUSTER_FEATURES], "facility_id", k=k)
     return out.select(
         "facility_id",
         "admissions",
@@ -253,7 +280,11 @@ def fit_pressure_model(base: DataFrame, trees: int = 200, depth: int = 6, seed:
     data = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(
         _split_rows(base).withColumn("label", F.col("pressure").cast("double"))
     )
-    data = data.cache()
+    # The forest's bootstrap samples depend on how rows fall into partitions:
+    # sorted by key and coalesced, every fit sees the same layout and the
+    # seeded model is the same on every run.
+    n = data.count()
+    data = data.orderBy("municipality_id").coalesce(max(1, math.ceil(n / ROWS_PER_PARTITION))).cache()
     rf = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, labelCol="label", featuresCol="features"
     )

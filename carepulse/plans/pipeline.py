@@ -14,7 +14,6 @@ file footers), so a report always describes what is stored.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from carepulse.operators import bronze, gold, models, silver
 from carepulse.operators.bronze import DEFAULT_SCOPE, Scope
 from carepulse.plans.layers import Layers, read_optional
 from carepulse.sources import registry, serving
-from carepulse.sources.tables import read_table
+from carepulse.sources.tables import read_table, workspace
 
 SILVER_TABLES = ["silver_admissions", "facility_capacity", "facility_municipality"]
 GOLD_TABLES = [
@@ -53,26 +52,6 @@ SILVER_SCHEMA = (
 )
 
 
-def workspace(spark: SparkSession) -> str:
-    """The shared folder for written tables: the session's ``spark.checkpoint.dir``.
-
-    On a local-mode session where it is unset, a fresh folder is made and set
-    on the session; a cluster session without it is an error, since a
-    machine-local folder is not visible to the executors.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="carepulse-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new output folder for one run of ``job`` under the workspace."""
     return os.path.join(workspace(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +73,23 @@ def require_columns(df: DataFrame, columns: list[str], what: str) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{what}: missing column(s) {', '.join(missing)}")
+
+
+def workspace(spark: SparkSession) -> str:
+    """The shared folder for written tables and checkpoints: the session's ``spark.checkpoint.dir``.
+
+    On a local-mode session where it is unset, a fresh folder is made and set
+    on the session; a cluster session without it is an error, since a
+    machine-local folder is not visible to the executors. The folder is also
+    made the checkpoint folder of ``DataFrame.checkpoint``.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="carepulse-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder

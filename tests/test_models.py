@@ -119,3 +119,13 @@ def test_correlation_of_constant_feature_is_null(spark):
     assert out["avg_stay_days"].correlation is None and out["avg_stay_days"].direction is None
     assert out["facilities"].direction == "aumenta"
     assert abs(out["facilities"].correlation - 1) < 1e-9
+
+
+def test_fits_repeat_exactly(spark, planted):
+    base = planted.filter(F.col("pressure").isNotNull())
+    p1 = sorted(map(tuple, models.pressure_predictions(base).collect()))
+    p2 = sorted(map(tuple, models.pressure_predictions(base.repartition(3)).collect()))
+    assert p1 == p2
+    c1 = {r.municipality_id: r.profile for r in models.cluster_municipalities(planted).collect()}
+    c2 = {r.municipality_id: r.profile for r in models.cluster_municipalities(planted.repartition(5)).collect()}
+    assert c1 == c2

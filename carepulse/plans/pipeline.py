@@ -91,7 +91,10 @@ def land_bronze(spark: SparkSession, landing: str, out: str, scope: Scope = DEFA
     """
     status = []
     raw = read_table(spark, landing, "raw_admissions")
-    landed = write_table(bronze.ingest_admissions(raw, scope), out, "bronze_admissions")
+    # the family report fails the run when no admission family landed
+    write_table(bronze.admission_file_families(raw), out, "admission_file_families")
+    landed = write_table(bronze.ingest_admissions(raw, scope, check_family=False), out, "bronze_admissions")
+    write_table(bronze.period_coverage(landed, scope), out, "period_coverage")
     status.append(("admissions", "ok", landed.count()))
 
     try:
@@ -111,6 +114,16 @@ def land_bronze(spark: SparkSession, landing: str, out: str, scope: Scope = DEFA
     return spark.createDataFrame(status, "feed string, status string, rows bigint")
 
 
+def land_feed(spark: SparkSession, feed: DataFrame, out: str, name: str = "unknown_feed") -> DataFrame:
+    """Land a feed of unknown layout with every stored column; describe the written table."""
+    return bronze.feed_columns(write_table(feed, out, name))
+
+
+def land_unknown_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The admission landing treated as an exploratory feed: written whole, then described."""
+    return land_feed(spark, read_table(spark, root, "raw_admissions"), run_folder(spark, "feed"))
+
+
 # ---------------------------------------------------------------- silver and gold
 
 

@@ -39,11 +39,6 @@ def period_coverage(spark: SparkSession, root: str) -> DataFrame:
     return bronze.period_coverage(layers.bronze_admissions, layers.scope)
 
 
-def land_unknown_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Column layout and row count of the admission landing read as a feed of unknown layout."""
-    return bronze.feed_columns(read_table(spark, root, "raw_admissions"))
-
-
 def registry_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Every record of every landed registry page, flattened."""
     return registry.flatten_pages(read_table(spark, root, "registry_pages"))

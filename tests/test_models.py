@@ -92,7 +92,7 @@ def test_holdout_split_is_stable(spark, planted):
     assert sum(1 for s in a.values() if s == "test") == math.ceil(0.2 * 60)
 
 
-def test_planted_driver_ranks_first(spark):
+def test_planted_cause_ranks_first(spark):
     """Made-up rows where pressure follows the mean stay; the other features are noise."""
     rng = random.Random(11)
     rows = []

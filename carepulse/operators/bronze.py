@@ -128,3 +128,25 @@ def feed_columns(raw: DataFrame) -> DataFrame:
         "position int, column_name string, data_type string",
     )
     return layout.withColumn("rows", F.lit(raw.count()).cast("long"))
+
+
+# Numeric codes of the 27 federative units by abbreviation (the first two
+# digits of every municipality code of the unit).
+STATE_CODES = {
+    "RO": "11", "AC": "12", "AM": "13", "RR": "14", "PA": "15", "AP": "16", "TO": "17",
+    "MA": "21", "PI": "22", "CE": "23", "RN": "24", "PB": "25", "PE": "26", "AL": "27", "SE": "28", "BA": "29",
+    "MG": "31", "ES": "32", "RJ": "33", "SP": "35",
+    "PR": "41", "SC": "42", "RS": "43",
+    "MS": "50", "MT": "51", "GO": "52", "DF": "53",
+}
+
+
+def scope_for(state_abbr: str, year: str = "2024", months: tuple[str, ...] = DEFAULT_SCOPE.months) -> Scope:
+    """The scope of one state by its abbreviation."""
+    return Scope(state_code=STATE_CODES[state_abbr.upper()], state_abbr=state_abbr.upper(), year=year, months=months)
+
+
+def state_of(code: Column | str) -> Column:
+    """The state code of a municipality or manager code: its first two characters."""
+    c = F.col(code) if isinstance(code, str) else code
+    return c.cast("string").substr(1, 2)

@@ -93,3 +93,80 @@ def workspace(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return folder
+
+
+def scan_parquet_files(spark: SparkSession, paths: list[str], schema=None) -> DataFrame:
+    """Many landed extracts read as one table, columns aligned by name.
+
+    With a schema, every file is read through it and a column a file lacks is
+    NULL; without one, the file schemas are merged by name.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", True)
+    return reader.parquet(*paths)
+
+
+def union_by_name(frames: list[DataFrame], types: dict[str, str] | None = None) -> DataFrame:
+    """Bag union of extracts whose columns differ; a missing column is NULL.
+
+    ``types`` casts named columns first, for extracts whose types drifted
+    (which a merged-schema scan cannot reconcile).
+    """
+    if not frames:
+        raise ValueError("nothing to union")
+    cast = []
+    for df in frames:
+        for name, dtype in (types or {}).items():
+            if name in df.columns:
+                df = df.withColumn(name, F.col(f"`{name}`").cast(dtype))
+        cast.append(df)
+    out = cast[0]
+    for df in cast[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def scan_file_family(spark: SparkSession, folder: str, prefix: str = "RD") -> tuple[DataFrame, DataFrame]:
+    """Landed Parquet files of one family (file-name prefix in any case) and a report of all families.
+
+    Returns (rows of the kept files with their ``source_file`` name, one row per
+    2-letter family found with its file count and whether it is kept). Fails
+    when no file of the family is present.
+    """
+    pattern = "".join(f"[{c.upper()}{c.lower()}]" for c in prefix) + "*"
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder).select("path")
+    names = listing.select(F.element_at(F.split("path", "/"), -1).alias("name"))
+    report = names.groupBy(F.upper(F.col("name").substr(1, 2)).alias("family")).agg(
+        F.count(F.lit(1)).alias("files")
+    ).withColumn("kept", F.col("family") == prefix.upper())
+    if report.filter("kept").limit(1).count() == 0:
+        raise ValueError(f"no file of family {prefix!r} under {folder}")
+    rows = spark.read.option("pathGlobFilter", pattern).parquet(folder).withColumn(
+        "source_file", F.element_at(F.split(F.input_file_name(), "/"), -1)
+    )
+    return rows, report
+
+
+# The national bed file is published in Latin-1 (Spark's charset name).
+BED_FILE_ENCODING = "ISO-8859-1"
+
+
+def read_bed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The national bed snapshot file: a headed Latin-1 CSV bound by header name."""
+    return spark.read.option("header", True).option("encoding", BED_FILE_ENCODING).option("inferSchema", True).csv(path)
+
+
+def read_dimension_csv(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A headed dimension CSV read with its declared columns; None when the file is absent.
+
+    Only a missing path is tolerated; any other error propagates.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(path)
+        df.schema
+        return df
+    except AnalysisException as err:
+        if (err.getCondition() or "") == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import bronze, gold, silver
+from carepulse.operators import bronze, gold, reports, silver
 from carepulse.operators.bronze import DEFAULT_SCOPE, Scope
 from carepulse.sources.tables import read_table, table_path
 
@@ -141,9 +141,7 @@ class Layers:
 
     @cached_property
     def model_base(self) -> DataFrame:
-        from carepulse.operators.reports import model_base
-
-        return model_base(self.extended)
+        return reports.model_base(self.extended)
 
     @cached_property
     def facility_pressure(self) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from carepulse.functions.chapters import UNCLASSIFIED, chapter_of
 from carepulse.functions.parse import compact_date, decimal_number, whole_number

@@ -17,6 +17,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepulse.operators import bronze, gold, models, silver
 from carepulse.operators.bronze import DEFAULT_SCOPE, Scope
@@ -322,13 +323,18 @@ def replace_months(run: DataFrame, table: str, scope: Scope = DEFAULT_SCOPE) ->
     with dynamic partition overwrite: the months present in the delivery are
     replaced whole, every other month is left untouched, and a delivery
     stopped midway commits nothing, so no partial month is ever visible.
-    Delivering the same months again leaves the table unchanged.
+    A delivered month whose rows all fail validation is replaced by an empty
+    month. Delivering the same months again leaves the table unchanged.
     """
-    rows = silver.silver_admissions(bronze.ingest_admissions(run, scope, check_family=False))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS["silver_admissions"])
-        .parquet(table)
-    )
-    return read_layer(run.sparkSession, os.path.dirname(table), os.path.basename(table))
+    spark = run.sparkSession
+    landed = bronze.ingest_admissions(run, scope, check_family=False)
+    rows = silver.silver_admissions(landed)
+    keys = PARTITIONS["silver_admissions"]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table)
+    # The months of one delivery are a handful of (year, month) pairs.
+    delivered = landed.select(F.col("ANO_CMPT").alias(keys[0]), F.col("MES_CMPT").alias(keys[1])).distinct()
+    emptied = delivered.join(rows.select(*keys).distinct(), keys, "left_anti").collect()
+    empty = spark.createDataFrame([], rows.drop(*keys).schema)
+    for year, month in emptied:
+        empty.write.mode("overwrite").parquet(os.path.join(table, f"{keys[0]}={year}", f"{keys[1]}={month}"))
+    return read_layer(spark, os.path.dirname(table), os.path.basename(table))

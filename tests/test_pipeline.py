@@ -85,3 +85,25 @@ def test_ad_hoc_sql_binds_parameters(spark, small):
     ).first()
     expected = queries.capacity_indicator(spark, small).filter("admissions >= 30").count()
     assert rows.n == expected
+
+
+def test_month_replacement(spark, tmp_path):
+    cols = ["UF_ZI", "ANO_CMPT", "MES_CMPT", "MUNIC_RES", "MUNIC_MOV", "DT_INTER", "DT_SAIDA", "DIAS_PERM", "VAL_TOT",
+            "IDADE", "SEXO", "DIAG_PRINC", "CNES", "source_file"]
+
+    # made-up admission records of two months; a later delivery of February holds only invalid stays
+    def row(month, stay, n):
+        return ("355030", "2024", month, "355030", "355030", "20240201", "20240203", stay, "10.00", "40", "1", "J18",
+                str(n), f"RDSP24{month}.parquet")
+
+    first = spark.createDataFrame([row("02", "2", 1), row("02", "3", 2), row("06", "1", 3)], ", ".join(f"{c} string" for c in cols))
+    table = str(tmp_path / "silver_admissions")
+    pipeline.replace_months(first, table)
+    again = pipeline.replace_months(first, table)
+    assert again.count() == 3
+    june = spark.createDataFrame([row("06", "5", 4), row("06", "6", 5)], first.schema)
+    after = pipeline.replace_months(june, table)
+    assert sorted((r.period_month, r.stay_days) for r in after.collect()) == [("02", 2), ("02", 3), ("06", 5), ("06", 6)]
+    bad_feb = spark.createDataFrame([row("02", "x", 6)], first.schema)
+    final = pipeline.replace_months(bad_feb, table)
+    assert sorted((r.period_month, r.stay_days) for r in final.collect()) == [("06", 5), ("06", 6)]

@@ -122,5 +122,6 @@ def publish_views(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     report = []
     for name, path in files.items():
         read_serving_csv(spark, path, name).createOrReplaceTempView(name)
-        report.append((name, ",".join(spark.table(name).columns)))
+        described = [r.col_name for r in spark.sql(f"DESCRIBE TABLE `{name}`").collect() if r.col_name]
+        report.append((name, ",".join(c for c in described if not c.startswith("#"))))
     return spark.createDataFrame(report, "table_name string, columns string")

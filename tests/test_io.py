@@ -62,3 +62,12 @@ def test_optional_dimension(spark, tmp_path):
 def test_state_lookup(spark):
     assert scope_for("rj").state_code == "33"
     assert spark.range(1).select(state_of(F.lit("350000")).alias("s")).first().s == "35"
+
+
+def test_cluster_settings_grow_with_input():
+    from carepulse.plans.settings import cluster_settings
+
+    small = cluster_settings(10 * 1024**3, 64)
+    big = cluster_settings(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import bronze, models, reports, silver, stats
+from carepulse.operators import bronze, flows, models, reports, silver, stats
 from carepulse.plans.layers import Layers
 from carepulse.sources import registry, sheets
 from carepulse.sources.tables import read_table
@@ -183,6 +183,25 @@ def chapter_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.chapter_stay_quantiles(Layers(spark, root).admissions)
 
 
+# ---------------------------------------------------------------- flows
+
+
+def residence_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions per (home municipality, treating municipality) pair."""
+    return flows.residence_flow(Layers(spark, root).admissions)
+
+
+def municipality_inflow(spark: SparkSession, root: str) -> DataFrame:
+    """Per treating municipality, how many of its patients live elsewhere."""
+    return flows.municipality_inflow(flows.residence_flow(Layers(spark, root).admissions))
+
+
+def stay_date_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file, valid admissions whose stay disagrees with their dates."""
+    layers = Layers(spark, root)
+    return flows.stay_date_consistency(bronze.scope_admissions(layers.raw_admissions, layers.scope))
+
+
 # ---------------------------------------------------------------- reports
 
 

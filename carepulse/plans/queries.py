@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import bronze, flows, models, reports, silver, stats
+from carepulse.operators import bronze, coverage, flows, models, reports, silver, stats
 from carepulse.plans.layers import Layers
 from carepulse.sources import registry, sheets
 from carepulse.sources.tables import read_table
@@ -54,6 +54,11 @@ def facility_registry(spark: SparkSession, root: str) -> DataFrame:
     return registry.facility_registry(ingest_registry(spark, root))
 
 
+def registry_capacity_match(spark: SparkSession, root: str) -> DataFrame:
+    """Facilities of the bed snapshots matched to the registry, with the share of beds that have inpatient care or surgery."""
+    return coverage.registry_capacity_match(Layers(spark, root).capacity, facility_registry(spark, root))
+
+
 def sheet_layout(spark: SparkSession, root: str) -> DataFrame:
     """Header row and field positions of every population sheet."""
     return sheets.sheet_layout(read_table(spark, root, "population_sheets"))

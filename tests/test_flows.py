@@ -1,8 +1,8 @@
-"""Flow reports on hand-built admissions: unknown codes stay counted and totals add up."""
+"""Flow and registry coverage reports on hand-built rows: unknown codes stay counted and totals add up."""
 
 from __future__ import annotations
 
-from carepulse.operators import flows
+from carepulse.operators import coverage, flows
 
 SILVER = "residence_municipality_id int, municipality_id int, stay_days int, amount double"
 
@@ -61,3 +61,18 @@ def test_stay_check_compares_only_dated_rows(spark):
     assert feb.disagreeing_share == 0.5
     jun = got["RDSP2406.parquet"]
     assert (jun.admissions, jun.dated, jun.disagreeing, jun.disagreeing_share, jun.max_gap_days) == (1, 1, 0, 0.0, 0)
+
+
+def test_registry_match_folds_crawls_and_counts_both_sides(spark):
+    capacity = spark.createDataFrame(
+        [(10, 100), (11, 50), (12, None), (None, 7), (13, 30)], "facility_id int, beds bigint"
+    )
+    # made-up registry records: facility 10 in two crawls, only the second with surgery
+    registry = spark.createDataFrame(
+        [("a", 10, 1, 0), ("b", 10, 1, 1), ("a", 11, 0, 0), ("a", 12, 1, None), ("a", 99, 1, 1), ("a", None, 1, 1)],
+        "crawl_id string, facility_id long, has_inpatient_care int, has_surgery int",
+    )
+    r = coverage.registry_capacity_match(capacity, registry).first()
+    assert (r.facilities, r.matched_facilities, r.registry_without_beds) == (4, 3, 1)
+    assert (r.beds, r.matched_beds, r.inpatient_beds, r.surgery_beds) == (180, 150, 100, 100)
+    assert (r.matched_bed_share, r.inpatient_bed_share, r.surgery_bed_share) == (0.8333, 0.5556, 0.5556)

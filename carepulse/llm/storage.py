@@ -1,0 +1,21 @@
+"""Intermediate tables in the folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carepulse.sources.tables import workspace
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared folder and read it back.
+
+    Later steps then start from the files: the plan is cut, nothing is computed twice, and the loss of an executor
+    costs only the tasks that were running on it.
+    """
+    spark: SparkSession = df.sparkSession
+    path = f"{workspace(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -26,6 +26,8 @@ COUNTER_CHUNK = 1 << 12
 RANGES = 16
 #: Members of an n-gram that all others are compared with first.
 LEADS = 3
+#: Up to so many document ids, 8 MB, are sent to every executor.
+BROADCAST_IDS = 1_000_000
 
 SIGNATURES = "doc_id long, n_shingles long, set_code long, spread array<int>, chunk int, counts binary"
 
@@ -136,22 +138,25 @@ def _gram_lists(n: int):
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs that pass the filters on length, on the first shared position and on the spread of the rest."""
-    pairs = pairs.where(f"a < b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-    pairs = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.max(F.least("left_a", "left_b")).alias("left"))
-    needed = f"{percent} * (size_a + size_b)"
-    pairs = pairs.where(f"{100 + percent} * left >= {needed}").drop("left")
+    """Distinct pairs that also pass the filter on how their n-grams spread over the hash ranges."""
+    pairs = pairs.distinct()
     for side in "ab":
         pairs = pairs.join(nodes.select(F.col("code").alias(side), F.col("spread").alias(f"spread_{side}")), side)
     shared = "aggregate(zip_with(spread_a, spread_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
-    return pairs.where(f"{100 + percent} * {shared} >= {needed}").select("a", "b", "size_a", "size_b")
+    return pairs.where(f"{100 + percent} * {shared} >= {percent} * (size_a + size_b)").select("a", "b", "size_a", "size_b")
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts of some documents; a list of ids that is known to be short goes to the texts instead of moving them."""
+    ids = stored(ids.distinct(), "ngram-wanted")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct().join(nodes, "code")
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = texts.select("text").mapInArrow(_gram_lists(n), "code long, grams array<long>").dropDuplicates(["code"])
+    sets = _texts_of(docs, wanted.select("doc_id")).select("text")
+    sets = sets.mapInArrow(_gram_lists(n), "code long, grams array<long>").dropDuplicates(["code"])
     joined = pairs.join(sets.select(F.col("code").alias("b"), F.col("grams").alias("grams_b")), "b")
     joined = joined.join(sets.select(F.col("code").alias("a"), F.col("grams").alias("grams_a")), "a")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -187,9 +192,21 @@ def _between_groups(meetings: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(others, "gram").where("root <> other_root and own.code < other.code").select("own", "other")
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
+def _can_match(percent: int) -> str:
+    """Filters on length and position of a shared n-gram, for two sets `own` and `other`.
+
+    What two sets can share is at most what either has left from their first common n-gram on. Later common ones
+    have less left, so a pair may go wherever this fails: it stays at the first one if it can be similar at all.
+    """
+    return (
+        f"100 * least(own.size, other.size) >= {percent} * greatest(own.size, other.size)"
+        f" and {100 + percent} * least(own.left, other.left) >= {percent} * (own.size + other.size)"
+    )
+
+
+def _pairs(rows: DataFrame, percent: int) -> DataFrame:
     a, b = "if(own.code < other.code, own, other)", "if(own.code < other.code, other, own)"
-    return rows.selectExpr(f"{a} a", f"{b} b").selectExpr("a.code a", "b.code b", "a.size size_a", "b.size size_b", "a.left left_a", "b.left left_b")
+    return rows.where(_can_match(percent)).selectExpr(f"{a} a", f"{b} b").selectExpr("a.code a", "b.code b", "a.size size_a", "b.size size_b")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
@@ -214,10 +231,10 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> Dat
     known = docs.where("doc_id is not null")
 
     meetings = stored(_meetings(known, n, percent, levels), "ngram-meetings")
-    tried = stored(_plausible(_pairs(_with_leads(meetings)), nodes, percent), "ngram-pairs")
+    tried = stored(_plausible(_pairs(_with_leads(meetings), percent), nodes, percent), "ngram-pairs")
     links = stored(_verified(tried, known, nodes, n, percent), "ngram-links")
     groups = connected_components(links, "a", "b")
-    rest = _plausible(_pairs(_between_groups(meetings, groups)), nodes, percent).join(tried, ["a", "b"], "left_anti")
+    rest = _plausible(_pairs(_between_groups(meetings, groups), percent), nodes, percent).join(tried, ["a", "b"], "left_anti")
     rest = stored(rest, "ngram-pairs")
     if not rest.isEmpty():
         groups = connected_components(links.union(_verified(rest, known, nodes, n, percent)), "a", "b")

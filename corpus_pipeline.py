@@ -6,7 +6,7 @@ writes each stage's result to the shared folder before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm.language_id import UNDETERMINED, predicted_languages, train_network
@@ -19,11 +19,20 @@ from carepulse.llm.tokens import tokenizer_path
 from carepulse.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with the number of characters brought up to date with the text."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.select(*[f"`{x}`" for x in columns])
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with all other columns put away where no operator's column can clash with them."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *[F.col(f"`{x}`") for x in docs.columns if x not in ("doc_id", "text")]).alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of docs again, with the number of characters brought up to date with the text."""
+
+    def column(name: str) -> Column:
+        if name == "n_chars":
+            return F.length("text").cast(docs.schema[name].dataType).alias(name)
+        return F.col(name) if name in ("doc_id", "text") else F.col("others")[name].alias(name)
+
+    return packed.select(*map(column, docs.columns))
 
 
 def written_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,7 +40,7 @@ def written_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     network = train_network(docs.select("doc_id", "text", "lang"))
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return predicted_languages(docs, network).where(F.col("lang_pred") != UNDETERMINED).select(*[f"`{x}`" for x in docs.columns])
+    return _unpacked(predicted_languages(_packed(docs), network).where(F.col("lang_pred") != UNDETERMINED), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,13 +52,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those of which nothing is left go."""
-    found = without_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    return _with_text(found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))), docs.columns)
+    found = without_repeated_passages(_packed(docs)).where("n_removed = 0 or n_removed < n_words")
+    return _unpacked(found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))), docs)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mask in place of each secret."""
-    return _with_text(without_secrets(docs), docs.columns)
+    return _unpacked(without_secrets(_packed(docs)), docs)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

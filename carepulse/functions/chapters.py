@@ -1,7 +1,7 @@
 """ICD-10 chapter of a principal diagnosis code, as a Spark expression.
 
 The chapter is decided by the code's first character (upper-cased, the
-text is not trimmed) and, for C/D and H, by the two digits after it.
+text is not trimmed) and, for C/D and H, by the number in the two characters after it (`D5` is 5).
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def chapter_of(code: Column | str) -> Column:
     code = F.col(code) if isinstance(code, str) else code
     letter = F.upper(code.substr(1, 1))
     two = code.substr(2, 2)
-    number = F.when(two.rlike(r"^[0-9]{2}$"), two.try_cast("int"))
+    number = F.when(two.rlike(r"^[0-9]{1,2}\z"), two.try_cast("int"))
     expr = F.when((letter == "D") & (number <= 48), F.lit(NEOPLASMS))
     expr = expr.when((letter == "D") & (number >= 50), F.lit(BLOOD))
     expr = expr.when((letter == "H") & (number <= 59), F.lit(EYE))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"^-?[0-9]+$"
-DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
+# \z ends the text; $ would also match before a final line break.
+WHOLE_NUMBER = r"^-?[0-9]+\z"
+DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
+BELOW_ZERO = r"^-[0.]*[1-9]"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +42,7 @@ def digits_number(c: Column | str, to: str = "int") -> Column:
 def compact_date(c: Column | str) -> Column:
     """Eight digits forming a real calendar date ``yyyyMMdd``, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def sex_label(c: Column | str) -> Column:

@@ -45,13 +45,13 @@ def mean_half_up(c: Column | str, digits: int) -> Column:
 def money_sum(c: Column | str) -> Column:
     """Aggregate: exact sum of a money column, returned as a double."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(MONEY)).cast("double")
+    return F.sum(c.try_cast(MONEY)).cast("double")
 
 
 def micros(c: Column | str) -> Column:
-    """A money value as whole micro-units (exact for amounts with at most six decimals)."""
+    """A value as whole micro-units, exact with at most six decimals; NULL if it has over 24 digits before the point."""
     c = F.col(c) if isinstance(c, str) else c
-    return (c.cast(MONEY) * F.lit(10**6)).cast("decimal(38,0)")
+    return (c.try_cast(MONEY) * F.lit(10**6)).cast("decimal(38,0)")
 
 
 def mean_micros_half_up(total_micros: Column, n: Column, digits: int) -> Column:
@@ -77,12 +77,6 @@ def micros_to_double(total_micros: Column) -> Column:
 
 
 def mean_decimal_half_up(c: Column | str, digits: int) -> Column:
-    """Aggregate: mean of a money column, rounded half up from the exact value."""
+    """Aggregate: mean of a column of values with at most six decimals, rounded half up from the exact value."""
     c = F.col(c) if isinstance(c, str) else c
-    return mean_micros_half_up(F.sum(micros(c)), F.count(c), digits)
-
-
-def mean_double_half_up(c: Column | str, digits: int) -> Column:
-    """Aggregate: mean of a measure column, rounded half up at its decimal representation."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.round(F.avg(c.cast("double")), digits)
+    return mean_micros_half_up(F.sum(micros(c)), F.count(micros(c)), digits)

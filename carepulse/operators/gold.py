@@ -39,8 +39,8 @@ def admission_cells(silver: DataFrame) -> DataFrame:
     admissions and are built in one pass with map-side partial aggregation:
     a municipality or facility holding a large share of the admissions is
     combined inside each input task and never concentrates raw rows in one
-    task. Within one query plan every gold table built from the same cells
-    shares one scan of the admissions and one exchange.
+    task. A job that builds several tables from the cells stores them first:
+    each branch of a plan would otherwise scan the admissions again.
     """
     return silver.groupBy(*CELL_KEYS).agg(
         F.count(F.lit(1)).alias("admissions"),
@@ -49,7 +49,7 @@ def admission_cells(silver: DataFrame) -> DataFrame:
         F.sum(F.col("age").cast("long")).alias("age_sum"),
         F.count("age").alias("age_n"),
         F.sum(micros("amount")).cast("decimal(38,0)").alias("amount_micros"),
-        F.count("amount").alias("amount_n"),
+        F.count(micros("amount")).alias("amount_n"),
     )
 
 

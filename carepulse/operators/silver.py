@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.chapters import UNCLASSIFIED, chapter_of
-from carepulse.functions.parse import compact_date, decimal_number, digits_number, sex_label, whole_number
+from carepulse.functions.parse import (
+    BELOW_ZERO,
+    DECIMAL_NUMBER,
+    DIGITS,
+    WHOLE_NUMBER,
+    compact_date,
+    decimal_number,
+    digits_number,
+    sex_label,
+    whole_number,
+)
 from carepulse.functions.rounding import mean_half_up
 
 SILVER_ADMISSION_COLUMNS = [
@@ -93,10 +103,12 @@ def quality_report(raw: DataFrame) -> DataFrame:
     One grouped pass over the landing; every check is a counted predicate,
     so each file's counts are combined map-side before the shuffle.
     """
-    stay = whole_number("DIAS_PERM")
-    amount = decimal_number("VAL_TOT")
-    bad_stay = stay.isNull() | (stay < 0)
-    bad_amount = amount.isNull() | (amount < 0)
+
+    def malformed(name, pattern):
+        return ~F.coalesce(F.col(name).rlike(pattern), F.lit(False))
+
+    bad_stay = malformed("DIAS_PERM", WHOLE_NUMBER) | F.col("DIAS_PERM").rlike(BELOW_ZERO)
+    bad_amount = malformed("VAL_TOT", DECIMAL_NUMBER) | F.col("VAL_TOT").rlike(BELOW_ZERO)
 
     def failing(cond, name):
         return F.count(F.when(cond, 1)).alias(name)
@@ -107,7 +119,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
         failing(bad_amount, "bad_amount"),
         failing(compact_date("DT_INTER").isNull(), "bad_admitted_on"),
         failing(compact_date("DT_SAIDA").isNull(), "bad_discharged_on"),
-        failing(~F.coalesce(F.col("MUNIC_MOV").rlike(r"^[0-9]+$"), F.lit(False)), "bad_municipality"),
+        failing(malformed("MUNIC_MOV", DIGITS), "bad_municipality"),
         failing(chapter_of("DIAG_PRINC") == F.lit(UNCLASSIFIED), "unclassified"),
         failing(~bad_stay & ~bad_amount, "kept"),
     )

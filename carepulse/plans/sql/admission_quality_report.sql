@@ -11,8 +11,8 @@ SELECT
   count(*) FILTER (WHERE NOT bad_stay AND NOT bad_amount) AS kept
 FROM (
   SELECT *,
-    coalesce(NOT (regexp_full_match(DIAS_PERM, '-?[0-9]+') AND TRY_CAST(DIAS_PERM AS INTEGER) >= 0), true) AS bad_stay,
-    coalesce(NOT (regexp_full_match(VAL_TOT, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(VAL_TOT AS DOUBLE) >= 0), true)
+    coalesce(NOT regexp_full_match(DIAS_PERM, '-?[0-9]+') OR regexp_matches(DIAS_PERM, '^-0*[1-9]'), true) AS bad_stay,
+    coalesce(NOT regexp_full_match(VAL_TOT, '-?[0-9]+(\.[0-9]+)?') OR regexp_matches(VAL_TOT, '^-[0.]*[1-9]'), true)
       AS bad_amount,
     CASE WHEN regexp_full_match(DT_INTER, '[0-9]{8}') THEN try_strptime(DT_INTER, '%Y%m%d') END AS admitted,
     CASE WHEN regexp_full_match(DT_SAIDA, '[0-9]{8}') THEN try_strptime(DT_SAIDA, '%Y%m%d') END AS discharged

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 NATURE = StructType([StructField("codigo", StringType())])
 
@@ -32,9 +32,6 @@ RECORD = StructType(
     ]
 )
 
-# Every record field as text, used to compare records for equality.
-LOOSE_RECORD = MapType(StringType(), StringType())
-
 RECORD_FIELDS = [
     "codigo_cnes",
     "codigo_municipio",
@@ -46,6 +43,7 @@ RECORD_FIELDS = [
     "longitude_estabelecimento_decimo_grau",
 ]
 
+# Pages of a crawl that count, and the number of state records after which a crawl ends.
 MAX_PAGES = 100
 ENOUGH_RECORDS = 300
 
@@ -63,22 +61,14 @@ def page_records(body: Column, schema) -> Column:
     )
 
 
-def _canonical(record: Column) -> Column:
-    """A text form of a record that ignores key order, one level of nesting deep."""
-    entries = F.array_sort(F.map_entries(record))
-    nested = F.transform(
-        entries,
-        lambda e: F.struct(
-            e["key"].alias("key"),
-            F.when(
-                _is_object(e["value"]),
-                F.to_json(F.array_sort(F.map_entries(F.from_json(e["value"], LOOSE_RECORD)))),
-            )
-            .otherwise(e["value"])
-            .alias("value"),
-        ),
-    )
-    return F.to_json(nested)
+def _first_record(body: Column) -> Column:
+    """A page's first record as text that tells values of different types apart but not orders of keys, at any depth.
+
+    A variant holds the keys of every object in sorted order. A page without records gives NULL.
+    """
+    page = F.try_parse_json(body)
+    path = F.when(_is_object(body), F.lit("$.estabelecimentos[0]")).otherwise(F.lit("$[0]"))
+    return F.to_json(F.try_variant_get(page, path, "variant"))
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -101,29 +91,33 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(pages: DataFrame, state_code: int = 35) -> DataFrame:
+def kept_pages(
+    pages: DataFrame, state_code: int = 35, max_pages: int = MAX_PAGES, enough: int = ENOUGH_RECORDS
+) -> DataFrame:
     """(crawl_id, page_no) of the pages a crawl walk keeps.
 
-    Within each crawl, in page order and over its first 100 pages: stop
-    before a page with no records or whose first record equals the previous
-    page's first record; stop after the page at which the state records
-    kept reach 300.
+    Within each crawl, in page order and over its first ``max_pages`` pages
+    (later ones are dropped by number, unparsed): stop before a page with no
+    records or whose first record equals the previous page's first record;
+    stop after the page at which the state records kept reach ``enough``.
     """
+    order = Window.partitionBy("crawl_id").orderBy("page_no")
+    counted = pages.select("crawl_id", "page_no", F.row_number().over(order).alias("seq"))
+    counted = counted.filter(F.col("seq") <= max_pages).select("crawl_id", "page_no")
+    pages = pages.join(counted, ["crawl_id", "page_no"], "left_semi")
     records = page_records(F.col("body"), RECORD)
-    loose = page_records(F.col("body"), LOOSE_RECORD)
     summary = pages.select(
         "crawl_id",
         "page_no",
         F.coalesce(F.size(records), F.lit(0)).alias("n"),
         F.coalesce(F.size(F.filter(records, lambda r: r["codigo_uf"] == state_code)), F.lit(0)).alias("n_state"),
-        F.when(F.size(loose) > 0, _canonical(F.element_at(loose, 1))).alias("first"),
+        _first_record(F.col("body")).alias("first"),
     )
-    order = Window.partitionBy("crawl_id").orderBy("page_no")
     walk = summary.select(
         "*",
         F.row_number().over(order).alias("seq"),
         F.lag("first").over(order).alias("prev_first"),
-    ).filter(F.col("seq") <= MAX_PAGES)
+    ).filter(F.col("seq") <= max_pages)
     walk = walk.withColumn(
         "stop", (F.col("n") == 0) | (F.col("prev_first").isNotNull() & (F.col("first") == F.col("prev_first")))
     )
@@ -134,7 +128,7 @@ def kept_pages(pages: DataFrame, state_code: int = 35) -> DataFrame:
         F.coalesce(F.sum("n_state").over(running), F.lit(0)).alias("kept_before"),
     )
     return walk.filter(
-        ~F.col("stop") & (F.col("stopped_before") == 0) & (F.col("kept_before") < ENOUGH_RECORDS)
+        ~F.col("stop") & (F.col("stopped_before") == 0) & (F.col("kept_before") < enough)
     ).select("crawl_id", "page_no")
 
 

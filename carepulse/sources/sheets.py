@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.functions.parse import DIGITS
+
 # Words that mark a header cell.
 HEADER_WORDS = ["UF", "MUNIC", "POPULA", "NOME", "COD"]
 
@@ -29,11 +31,11 @@ LAYOUT_FIELDS = list(FIELD_ALIASES)
 
 def _normalized(cell: Column) -> Column:
     """Trimmed, upper-cased, every run of white space made one space."""
-    return F.regexp_replace(F.upper(F.trim(cell)), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.upper(cell), r"\s+", " "))
 
 
 def _headerish(cell: Column) -> Column:
-    t = F.upper(F.trim(cell))
+    t = F.upper(F.regexp_replace(cell, r"^\s+|\s+$", ""))
     word = None
     for w in HEADER_WORDS:
         c = t.contains(w)
@@ -79,7 +81,7 @@ def _check_layout(layout: DataFrame) -> None:
     for name in ["header_row", *LAYOUT_FIELDS]:
         c = F.col(name).isNull()
         missing = c if missing is None else missing | c
-    bad = layout.filter(missing).limit(20).collect()
+    bad = layout.filter(missing).orderBy("sheet_id").collect()
     if bad:
         problems = []
         for row in bad:
@@ -113,7 +115,7 @@ def build_population(sheets: DataFrame, state_abbr: str = "SP") -> DataFrame:
         _cell("name_pos").alias("nome_municipio"),
         _cell("population_pos").alias("population"),
     )
-    digits = r"^[0-9]+$"
+    digits = DIGITS
     valid = cells.filter(
         (F.length("uf") == 2)
         & F.col("state_code").rlike(digits)

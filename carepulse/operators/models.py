@@ -18,7 +18,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.rounding import mean_double_half_up
+from carepulse.functions.rounding import mean_decimal_half_up
 from carepulse.operators.ranking import asc, desc_nulls_last, numbered, top_n
 from carepulse.sources.tables import workspace
 
@@ -32,16 +32,20 @@ BALANCED = "Equilibrado"
 IDLE_CAPACITY = "Capacidade ociosa (pode receber pacientes)"
 
 
-# Rows of a modelled table per partition: the tables hold one row per
-# municipality or facility, so a few partitions carry them and each k-means
-# iteration is not dominated by scheduling many near-empty tasks.
-ROWS_PER_PARTITION = 50_000
+# Partitions of a modelled table. It is part of the fit: the forest samples rows by partition, so the number stays the
+# same whatever the table's size. Tables have a row per municipality or facility, which few partitions carry.
+MODEL_PARTITIONS = 4
+
+
+def laid_out(df: DataFrame, key: str, partitions: int = MODEL_PARTITIONS) -> DataFrame:
+    """The rows dealt and sorted by key and written to the checkpoint folder, so every fit sees the same layout."""
+    workspace(df.sparkSession)
+    return df.repartition(partitions, key).sortWithinPartitions(key).checkpoint()
 
 
 def feature_stats(df: DataFrame, features: list[str]):
-    """One row: the row count and each feature's mean and population standard deviation."""
+    """One row: each feature's mean and population standard deviation."""
     return df.agg(
-        F.count(F.lit(1)).alias("_n"),
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in features],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in features],
     ).first()
@@ -103,14 +107,10 @@ def kmeans_profiles(
     """
     if not 2 <= k <= 6:
         raise ValueError("k must lie between 2 and 6")
-    rows = df.cache()
+    rows = laid_out(df, key)
     stats = feature_stats(rows, features)
-    parts = max(1, math.ceil(stats["_n"] / ROWS_PER_PARTITION))
     z = with_z(rows, features, stats, prefix="_z_")
-    assembled = VectorAssembler(inputCols=[f"_z_{c}" for c in features], outputCol="_features").transform(z)
-    # Sorted by key and coalesced, every run sees the same rows in the same
-    # partitions, so the seeded starts give the same clustering every time.
-    assembled = assembled.orderBy(key).coalesce(parts).cache()
+    assembled = VectorAssembler(inputCols=[f"_z_{c}" for c in features], outputCol="_features").transform(z).cache()
 
     def fit(i: int):
         est = KMeans(k=k, seed=seed + i, featuresCol="_features", predictionCol="_cluster", maxIter=100, tol=1e-9)
@@ -131,11 +131,9 @@ def kmeans_profiles(
         ),
     )
     out = clustered.join(ranks, "cluster").withColumn("profile", profile_label())
-    # Write the small result to the checkpoint folder so the cached inputs can be released.
-    workspace(df.sparkSession)
+    # Write the small result to the checkpoint folder so the cached input can be released.
     result = out.drop("_features", "_cluster", *[f"_z_{c}" for c in features]).checkpoint()
     assembled.unpersist()
-    rows.unpersist()
     return result
 
 
@@ -180,9 +178,9 @@ def profile_summary(clusters: DataFrame) -> DataFrame:
         clusters.groupBy("profile", "profile_rank")
         .agg(
             F.count(F.lit(1)).alias("members"),
-            mean_double_half_up("pressure", 1).alias("mean_pressure"),
-            mean_double_half_up("beds", 1).alias("mean_beds"),
-            mean_double_half_up("avg_stay_days", 1).alias("mean_avg_stay_days"),
+            mean_decimal_half_up("pressure", 1).alias("mean_pressure"),
+            mean_decimal_half_up("beds", 1).alias("mean_beds"),
+            mean_decimal_half_up("avg_stay_days", 1).alias("mean_avg_stay_days"),
         )
         .orderBy("profile_rank")
     )
@@ -277,14 +275,8 @@ def _split_rows(base: DataFrame) -> DataFrame:
 
 def fit_pressure_model(base: DataFrame, trees: int = 200, depth: int = 6, seed: int = SEED):
     """Fit the random forest on the training side; returns (model, split rows with features)."""
-    data = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(
-        _split_rows(base).withColumn("label", F.col("pressure").cast("double"))
-    )
-    # The forest's bootstrap samples depend on how rows fall into partitions:
-    # sorted by key and coalesced, every fit sees the same layout and the
-    # seeded model is the same on every run.
-    n = data.count()
-    data = data.orderBy("municipality_id").coalesce(max(1, math.ceil(n / ROWS_PER_PARTITION))).cache()
+    rows = laid_out(_split_rows(base).withColumn("label", F.col("pressure").cast("double")), "municipality_id")
+    data = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(rows)
     rf = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, labelCol="label", featuresCol="features"
     )
@@ -294,7 +286,7 @@ def fit_pressure_model(base: DataFrame, trees: int = 200, depth: int = 6, seed:
 
 def explain_pressure(base: DataFrame) -> DataFrame:
     """Random-forest importance of each feature, its rank, and the correlation direction."""
-    model, data = fit_pressure_model(base)
+    model, _ = fit_pressure_model(base)
     importances = [float(v) for v in model.featureImportances.toArray()]
     spark = base.sparkSession
     imp = spark.createDataFrame(list(zip(MODEL_FEATURES, importances)), "feature string, importance double")
@@ -305,34 +297,37 @@ def explain_pressure(base: DataFrame) -> DataFrame:
             "importance_rank"
         ),
     )
-    data.unpersist()
     return ranked.join(target_correlation(base), "feature").select(
         "feature", "importance", F.col("importance_rank").cast("int").alias("importance_rank"), "correlation", "direction"
     )
 
 
-def pressure_predictions(base: DataFrame) -> DataFrame:
-    """Actual and predicted pressure of the held-out municipalities."""
+def _predicted(base: DataFrame) -> DataFrame:
+    """Side, actual and predicted pressure of every complete municipality."""
     model, data = fit_pressure_model(base)
-    test = data.filter(F.col("side") == "test")
-    return model.transform(test).select(
-        "municipality_id", F.col("pressure").alias("actual"), F.col("prediction").alias("predicted")
+    return model.transform(data).select(
+        "municipality_id", "side", F.col("pressure").alias("actual"), F.col("prediction").alias("predicted")
     )
 
 
+def pressure_predictions(base: DataFrame) -> DataFrame:
+    """Actual and predicted pressure of the held-out municipalities."""
+    return _predicted(base).filter(F.col("side") == "test").drop("side")
+
+
 def pressure_model_metrics(base: DataFrame) -> DataFrame:
     """R squared and mean absolute error on the held-out side, with both side sizes."""
-    rows = holdout_split(base).join(pressure_predictions(base), "municipality_id", "left")
-    mean_actual = F.avg("actual").over(Window.partitionBy(F.lit(1)))
-    scored = rows.select("side", "actual", "predicted", mean_actual.alias("mean_actual"))
-    quality = scored.agg(
-        F.count(F.when(F.col("side") == "train", 1)).alias("train_rows"),
-        F.count(F.when(F.col("side") == "test", 1)).alias("test_rows"),
-        F.sum((F.col("actual") - F.col("predicted")) ** 2).alias("ss_res"),
-        F.sum((F.col("actual") - F.col("mean_actual")) ** 2).alias("ss_tot"),
-        F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"),
-        F.max("actual").alias("hi"),
-        F.min("actual").alias("lo"),
+    held_out = F.col("side") == "test"
+    actual = F.when(held_out, F.col("actual").cast("double"))
+    error = F.when(held_out, F.col("actual") - F.col("predicted"))
+    quality = _predicted(base).agg(
+        F.count(F.when(~held_out, 1)).alias("train_rows"),
+        F.count(F.when(held_out, 1)).alias("test_rows"),
+        F.sum(error * error).alias("ss_res"),
+        (F.var_pop(actual) * F.count(actual)).alias("ss_tot"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.max(actual).alias("hi"),
+        F.min(actual).alias("lo"),
     )
     r2 = F.when(F.col("hi") > F.col("lo"), 1 - F.col("ss_res") / F.col("ss_tot"))
     return quality.select("train_rows", "test_rows", r2.alias("r2"), "mae")

@@ -4,7 +4,9 @@
 builds each one, on first use, from the landed tables in a folder (one
 ``<name>.parquet`` per landed table). Nothing is computed or cached here:
 each attribute is a logical plan, so Spark prunes the columns, pushes the
-scope filters into the Parquet scan and plans every query as a whole.
+scope filters into the Parquet scan and plans every query as a whole. The one
+exception is ``keep_cells``: a plan with several branches over the admissions
+would scan them once a branch, so its cells are written first and reread.
 
 Silver and gold tables can also be read back from a written layer folder
 (see ``carepulse.plans.pipeline``), which is what the refresh jobs do so
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import bronze, gold, reports, silver
 from carepulse.operators.bronze import DEFAULT_SCOPE, Scope
-from carepulse.sources.tables import read_table, table_path
+from carepulse.sources.tables import read_table, stored, table_path
 
 
 def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -40,6 +42,8 @@ class Layers:
 
     ``with_population=False`` builds the tables as they are when the
     population table is absent: same schemas, population columns NULL.
+    ``keep_cells=True`` stores the admission cells when they are first used,
+    so that all tables built from them read the admissions once.
     """
 
     def __init__(
@@ -48,11 +52,13 @@ class Layers:
         root: str,
         scope: Scope = DEFAULT_SCOPE,
         with_population: bool = True,
+        keep_cells: bool = False,
     ):
         self.spark = spark
         self.root = root
         self.scope = scope
         self.with_population = with_population
+        self.keep_cells = keep_cells
 
     # landed inputs
     @cached_property
@@ -95,7 +101,8 @@ class Layers:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return gold.admission_cells(self.admissions)
+        cells = gold.admission_cells(self.admissions)
+        return stored(cells, "admission-cells") if self.keep_cells else cells
 
     @cached_property
     def bridge(self) -> DataFrame:

@@ -13,17 +13,22 @@ file footers), so a report always describes what is stored.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
+import zlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.operators import bronze, gold, models, silver
+from carepulse.operators import bronze, gold, models, reports, silver
 from carepulse.operators.bronze import DEFAULT_SCOPE, Scope
 from carepulse.plans.layers import Layers, read_optional
-from carepulse.sources import registry, serving
-from carepulse.sources.tables import read_table, workspace
+from carepulse.sources import registry, serving, sheets
+from carepulse.sources.tables import read_table, stored, workspace
+
+LOG = logging.getLogger(__name__)
 
 SILVER_TABLES = ["silver_admissions", "facility_capacity", "facility_municipality"]
 GOLD_TABLES = [
@@ -36,15 +41,6 @@ GOLD_TABLES = [
     "chapter_by_month",
     "extended_indicator",
 ]
-# Gold tables that are published as serving files.
-EXPORTED_GOLD = [
-    "monthly_seasonality",
-    "capacity_indicator",
-    "extended_indicator",
-    "chapter_summary",
-    "chapter_by_municipality",
-    "chapter_by_month",
-]
 PARTITIONS = {"silver_admissions": ["period_year", "period_month"]}
 SILVER_SCHEMA = (
     "facility_id int, residence_municipality_id int, municipality_id int, admitted_on date, discharged_on date, "
@@ -53,6 +49,12 @@ SILVER_SCHEMA = (
 )
 
 
+def job_folder(spark: SparkSession, root: str, job: str) -> str:
+    """The output folder of ``job`` over the landing ``root``: the same for every run, so a rerun replaces its tables."""
+    landing = f"{os.path.basename(root.rstrip('/'))}-{zlib.crc32(root.rstrip('/').encode()):08x}"
+    return os.path.join(workspace(spark), "jobs", landing, job)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new output folder for one run of ``job`` under the workspace."""
     return os.path.join(workspace(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
@@ -100,17 +102,19 @@ def land_bronze(spark: SparkSession, landing: str, out: str, scope: Scope = DEFA
 
     try:
         records = registry.ingest_registry(read_table(spark, landing, "registry_pages"), int(scope.state_code))
-        stored = write_table(records, out, "bronze_registry")
-        stored.write.mode("overwrite").option("encoding", "UTF-8").json(os.path.join(out, "registry_archive"))
-        status.append(("registry", "ok", stored.count()))
+        written = write_table(records, out, "bronze_registry")
+        write_table(registry.facility_registry(written), out, "facility_registry")
+        written.write.mode("overwrite").option("encoding", "UTF-8").json(os.path.join(out, "registry_archive"))
+        status.append(("registry", "ok", written.count()))
     except Exception:
+        LOG.exception("the registry feed failed; the run goes on without it")
         status.append(("registry", "failed", None))
 
     try:
         beds = bronze.ingest_beds(read_table(spark, landing, "raw_beds"), scope)
-        stored = write_table(beds, out, "bronze_beds")
-        status.append(("beds", "ok", stored.count()))
+        status.append(("beds", "ok", write_table(beds, out, "bronze_beds").count()))
     except Exception:
+        LOG.exception("the bed feed failed; the run goes on without it")
         status.append(("beds", "failed", None))
     return spark.createDataFrame(status, "feed string, status string, rows bigint")
 
@@ -122,7 +126,7 @@ def land_feed(spark: SparkSession, feed: DataFrame, out: str, name: str = "unkno
 
 def land_unknown_feed(spark: SparkSession, root: str) -> DataFrame:
     """The admission landing treated as an exploratory feed: written whole, then described."""
-    return land_feed(spark, read_table(spark, root, "raw_admissions"), run_folder(spark, "feed"))
+    return land_feed(spark, read_table(spark, root, "raw_admissions"), job_folder(spark, root, "feed"))
 
 
 # ---------------------------------------------------------------- silver and gold
@@ -136,29 +140,6 @@ def build_silver_tables(bronze_admissions: DataFrame, bronze_beds: DataFrame, ou
     return {"silver_admissions": admissions, "facility_capacity": capacity, "facility_municipality": bridge}
 
 
-def gold_tables(
-    admissions: DataFrame, capacity: DataFrame, bridge: DataFrame, population: DataFrame | None
-) -> dict[str, DataFrame]:
-    """The eight gold tables as plans over the given silver tables."""
-    cells = gold.admission_cells(admissions)
-    volume = gold.municipality_volume(cells)
-    muni_capacity = gold.municipality_capacity(capacity, bridge)
-    indicator = gold.capacity_indicator(volume, muni_capacity)
-    by_municipality = gold.chapter_by_municipality(cells, population)
-    return {
-        "monthly_seasonality": gold.monthly_seasonality(cells),
-        "municipality_volume": volume,
-        "municipality_capacity": muni_capacity,
-        "capacity_indicator": indicator,
-        "chapter_summary": gold.chapter_summary(cells),
-        "chapter_by_municipality": by_municipality,
-        "chapter_by_month": gold.chapter_by_month(cells),
-        "extended_indicator": gold.extended_indicator(
-            indicator, gold.dominant_chapter(by_municipality), population
-        ),
-    }
-
-
 def build_gold_tables(
     spark: SparkSession, silver_root: str, population: DataFrame | None, out: str
 ) -> dict[str, DataFrame]:
@@ -173,31 +154,30 @@ def build_gold_tables(
     capacity = read_layer(spark, silver_root, "facility_capacity")
     bridge = read_layer(spark, silver_root, "facility_municipality")
     cells = write_table(gold.admission_cells(admissions), out, "admission_cells")
-    stored: dict[str, DataFrame] = {}
+    written: dict[str, DataFrame] = {}
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        stored[name] = write_table(df, out, name)
-        return stored[name]
+    def put(name: str, df: DataFrame) -> None:
+        written[name] = write_table(df, out, name)
 
     put("monthly_seasonality", gold.monthly_seasonality(cells))
     put("municipality_volume", gold.municipality_volume(cells))
     put("municipality_capacity", gold.municipality_capacity(capacity, bridge))
-    put("capacity_indicator", gold.capacity_indicator(stored["municipality_volume"], stored["municipality_capacity"]))
+    put("capacity_indicator", gold.capacity_indicator(written["municipality_volume"], written["municipality_capacity"]))
     put("chapter_summary", gold.chapter_summary(cells))
     put("chapter_by_municipality", gold.chapter_by_municipality(cells, population))
     put("chapter_by_month", gold.chapter_by_month(cells))
     put(
         "extended_indicator",
         gold.extended_indicator(
-            stored["capacity_indicator"], gold.dominant_chapter(stored["chapter_by_municipality"]), population
+            written["capacity_indicator"], gold.dominant_chapter(written["chapter_by_municipality"]), population
         ),
     )
-    return stored
+    return written
 
 
 def export_gold(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Publish the exported gold tables as headed CSV files; report them."""
-    return serving.export_tables(spark, {n: tables[n] for n in EXPORTED_GOLD if n in tables}, folder)
+    """Publish the gold tables as headed CSV files; report them."""
+    return serving.export_tables(spark, {n: tables[n] for n in GOLD_TABLES}, folder)
 
 
 def refresh(spark: SparkSession, landing: str, out: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -219,66 +199,85 @@ def refresh(spark: SparkSession, landing: str, out: str, scope: Scope = DEFAULT_
 
 def refresh_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Daily landing run over the landed tables in ``root``."""
-    return land_bronze(spark, root, run_folder(spark, "bronze"))
+    return land_bronze(spark, root, job_folder(spark, root, "bronze"))
 
 
-def build_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver job: write the three silver tables and report their row counts."""
-    layers = Layers(spark, root)
-    out = run_folder(spark, "silver")
-    tables = build_silver_tables(
-        bronze.ingest_admissions(layers.raw_admissions, layers.scope), layers.bronze_beds, out
-    )
+def build_silver(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Silver job: overwrite the three silver tables of the landing and report their row counts."""
+    layers = Layers(spark, root, scope)
+    admissions = bronze.ingest_admissions(layers.raw_admissions, scope)
+    tables = build_silver_tables(admissions, layers.bronze_beds, job_folder(spark, root, "silver"))
     return _report(spark, [(n, t.count()) for n, t in tables.items()])
 
 
+def _is_written(spark: SparkSession, root: str, names: list[str]) -> bool:
+    try:
+        for name in names:
+            read_layer(spark, root, name)
+        return True
+    except AnalysisException as err:
+        if (err.getCondition() or "") == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold job: silver written and read back, then the eight gold tables and their exports."""
-    layers = Layers(spark, root)
-    out = run_folder(spark, "gold")
-    silver_root = os.path.join(out, "silver")
-    build_silver_tables(bronze.ingest_admissions(layers.raw_admissions, layers.scope), layers.bronze_beds, silver_root)
-    stored = build_gold_tables(spark, silver_root, layers.population, os.path.join(out, "gold"))
-    export_gold(spark, stored, os.path.join(out, "serving"))
-    return _report(spark, [(n, stored[n].count()) for n in GOLD_TABLES])
+    """Gold job: the eight gold tables and their exports from the silver tables that ``build_silver`` wrote.
+
+    A landing whose silver tables were never written gets them first.
+    """
+    silver_root = job_folder(spark, root, "silver")
+    if not _is_written(spark, silver_root, SILVER_TABLES):
+        build_silver(spark, root)
+    out = job_folder(spark, root, "gold")
+    written = build_gold_tables(spark, silver_root, read_optional(spark, root, "population"), out)
+    export_gold(spark, written, os.path.join(out, "serving"))
+    return _report(spark, [(n, written[n].count()) for n in GOLD_TABLES])
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all eleven silver and gold tables by overwrite and report them."""
-    return refresh(spark, root, run_folder(spark, "refresh"))
+    return refresh(spark, root, job_folder(spark, root, "refresh"))
+
 
+def build_population(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the population sheets, write them as one headed CSV file and read it back."""
+    cleaned = sheets.build_population(read_table(spark, root, "population_sheets"))
+    path = serving.write_csv(cleaned, "population", job_folder(spark, root, "population"))
+    return serving.read_serving_csv(spark, path, "population")
 
-def serving_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every table published as a serving file, as plans over the landing."""
-    layers = Layers(spark, root)
-    tables = {
+
+def serving_tables(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> dict[str, DataFrame]:
+    """Every table published as a serving file; the admissions are read once for all of them."""
+    layers = Layers(spark, root, scope, keep_cells=True)
+    extended = stored(layers.extended, "extended")
+    return {
         "monthly_seasonality": layers.seasonality,
         "capacity_indicator": layers.indicator,
-        "extended_indicator": layers.extended,
+        "extended_indicator": extended,
         "chapter_summary": layers.chapter_summary,
         "chapter_by_municipality": layers.by_municipality,
         "chapter_by_month": layers.by_month,
-        "model_base": layers.model_base,
+        "model_base": reports.model_base(extended),
         "cluster_facilities": models.cluster_facilities(layers.facility_pressure),
     }
-    return tables
 
 
 def export_serving_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write one headed CSV file per serving table; report rows and header of each."""
-    return serving.export_tables(spark, serving_tables(spark, root), run_folder(spark, "serving"))
+    return serving.export_tables(spark, serving_tables(spark, root), job_folder(spark, root, "serving"))
 
 
 def read_serving_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the capacity indicator and read it back by its declared schema."""
-    folder = run_folder(spark, "serving")
-    path = serving.write_csv(Layers(spark, root).indicator, "capacity_indicator", folder)
+    indicator = Layers(spark, root, keep_cells=True).indicator
+    path = serving.write_csv(indicator, "capacity_indicator", job_folder(spark, root, "indicator"))
     return serving.read_serving_csv(spark, path, "capacity_indicator")
 
 
 def publish_serving_views(spark: SparkSession, root: str) -> DataFrame:
     """Export the serving tables and register each file as a named table."""
-    folder = run_folder(spark, "serving")
+    folder = job_folder(spark, root, "views")
     files = {name: serving.write_csv(df, name, folder) for name, df in serving_tables(spark, root).items()}
     return serving.publish_views(spark, files)
 
@@ -295,8 +294,17 @@ ORDER BY public_bed_share DESC, municipality_id
 
 def register_gold_views(spark: SparkSession, root: str) -> list[str]:
     """Expose the gold tables of the landing as temporary views under their names."""
-    layers = Layers(spark, root)
-    views = gold_tables(layers.admissions, layers.capacity, layers.bridge, layers.population)
+    layers = Layers(spark, root, keep_cells=True)
+    views = {
+        "monthly_seasonality": layers.seasonality,
+        "municipality_volume": layers.volume,
+        "municipality_capacity": layers.municipality_capacity,
+        "capacity_indicator": layers.indicator,
+        "chapter_summary": layers.chapter_summary,
+        "chapter_by_municipality": layers.by_municipality,
+        "chapter_by_month": layers.by_month,
+        "extended_indicator": layers.extended,
+    }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)

@@ -1,11 +1,11 @@
-"""Session settings for running the jobs on a cluster, sized from the input volume.
+"""Session settings for running the jobs on a cluster.
 
 The jobs never set session options themselves; whoever builds the session
-can start from ``cluster_settings``. Shuffle partitions are sized so that a
-partition of the admission scan or of a shuffle holds about
-``partition_bytes`` of data, and adaptive execution then coalesces small
-partitions, splits skewed ones and turns joins with a small measured side into
-broadcasts (only sides under the broadcast threshold, by their measured size).
+can start from ``cluster_settings``. The admissions shrink to a few cells per
+municipality before any shuffle, so shuffle partitions follow the cores and the
+shuffled volume, not the size of the input. Adaptive execution then coalesces
+small partitions, splits skewed ones and turns joins with a small measured side
+into broadcasts (only sides under the broadcast threshold, by their measured size).
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ import math
 MIB = 1024 * 1024
 
 
-def cluster_settings(input_bytes: int, executor_cores: int, partition_bytes: int = 256 * MIB) -> dict[str, str]:
-    """Spark settings for reading ``input_bytes`` of landed admissions on ``executor_cores`` cores in total."""
-    by_size = math.ceil(input_bytes / partition_bytes)
+def cluster_settings(executor_cores: int, shuffled_bytes: int = 0, partition_bytes: int = 256 * MIB) -> dict[str, str]:
+    """Spark settings for ``executor_cores`` cores in total and the largest shuffle expected, if it is known."""
     # at least two waves of tasks so stragglers overlap with other work
-    partitions = max(2 * executor_cores, by_size, 200)
+    partitions = max(2 * executor_cores, math.ceil(shuffled_bytes / partition_bytes), 200)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

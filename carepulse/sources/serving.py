@@ -35,6 +35,7 @@ SERVING_SCHEMAS = {
     "profile string",
     "municipality_volume": "municipality_id int, admissions bigint, avg_stay_days double, avg_age double, "
     "avg_amount double, facilities bigint",
+    "population": "sheet_id string, uf string, codigo_municipio bigint, nome_municipio string, populacao_estimada bigint",
     "municipality_capacity": "municipality_id int, beds bigint, public_beds bigint, icu_beds bigint, "
     "facilities_with_capacity bigint",
 }
@@ -48,6 +49,19 @@ EXPORT_ORDER = {
     "chapter_summary": [("admissions", True), ("chapter", False)],
     "chapter_by_municipality": [("chapter", False), ("admissions", True), ("municipality_id", False)],
     "chapter_by_month": [("chapter", False), ("year_month", False), ("period_year", False)],
+    "municipality_volume": [("municipality_id", False)],
+    "municipality_capacity": [("municipality_id", False)],
+    "population": [("sheet_id", False), ("codigo_municipio", False)],
+}
+
+# Quotes inside a value are doubled and nothing is trimmed, so every text comes back as it was.
+CSV_FORMAT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -67,11 +81,12 @@ def write_csv(table: DataFrame, name: str, folder: str) -> str:
     enough for them.
     """
     columns = column_names(SERVING_SCHEMAS[name])
-    ordered = table.select(*columns)
+    # The rows are moved to one task, rather than coalesced, so that the work before keeps its own tasks.
+    ordered = table.select(*columns).repartition(1)
     if name in EXPORT_ORDER:
-        ordered = ordered.orderBy(*_order(name))
+        ordered = ordered.sortWithinPartitions(*_order(name))
     target = os.path.join(folder, name)
-    ordered.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(target)
+    ordered.write.mode("overwrite").options(**CSV_FORMAT).csv(target)
     files = [f for f in table.sparkSession.read.text(target).inputFiles() if f.endswith(".csv")]
     if len(files) != 1:
         raise RuntimeError(f"export of {name} produced {len(files)} files")
@@ -98,7 +113,8 @@ def read_serving_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read an exported file with the declared schema of ``name`` after checking its header."""
     check_header(spark, path, name)
     df = (
-        spark.read.option("header", True)
+        spark.read.options(**CSV_FORMAT)
+        .option("multiLine", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .schema(SERVING_SCHEMAS[name])

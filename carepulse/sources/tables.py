@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +96,18 @@ def workspace(spark: SparkSession) -> str:
     return folder
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared folder and read it back.
+
+    Later steps then start from the files: the plan is cut, nothing is computed twice, and the loss of an executor
+    costs only the tasks that were running on it.
+    """
+    spark = df.sparkSession
+    path = f"{workspace(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def scan_parquet_files(spark: SparkSession, paths: list[str], schema=None) -> DataFrame:
     """Many landed extracts read as one table, columns aligned by name.
 
@@ -151,8 +164,13 @@ BED_FILE_ENCODING = "ISO-8859-1"
 
 
 def read_bed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The national bed snapshot file: a headed Latin-1 CSV bound by header name."""
-    return spark.read.option("header", True).option("encoding", BED_FILE_ENCODING).option("inferSchema", True).csv(path)
+    """The national bed snapshot file: a headed Latin-1 CSV bound by header name.
+
+    The bed fields get their declared types, so facility codes keep their leading zeros; a malformed number is NULL and
+    any other column stays text.
+    """
+    rows = spark.read.option("header", True).option("encoding", BED_FILE_ENCODING).csv(path)
+    return rows.withColumns({c: F.col(c).try_cast(kind) for c, kind in BED_COLUMNS.items() if c in rows.columns})
 
 
 def read_dimension_csv(spark: SparkSession, path: str, schema: str) -> DataFrame | None:

@@ -49,7 +49,7 @@ def test_latin1_bed_file(spark, tmp_path):
     # made-up bed snapshot rows with accented names, encoded as the published file is
     path.write_bytes("COMP,UF,MUNICIPIO,CNES\n202402,SP,SÃO PAULO,0100123\n".encode("latin-1"))
     row = read_bed_csv(spark, str(path)).first()
-    assert row.MUNICIPIO == "SÃO PAULO" and row.COMP == 202402
+    assert (row.MUNICIPIO, row.COMP, row.CNES) == ("SÃO PAULO", 202402, "0100123")
 
 
 def test_optional_dimension(spark, tmp_path):
@@ -64,10 +64,10 @@ def test_state_lookup(spark):
     assert spark.range(1).select(state_of(F.lit("350000")).alias("s")).first().s == "35"
 
 
-def test_cluster_settings_grow_with_input():
+def test_shuffle_partitions_follow_cores_and_shuffled_volume():
     from carepulse.plans.settings import cluster_settings
 
-    small = cluster_settings(10 * 1024**3, 64)
-    big = cluster_settings(100 * 1024**4, 8000)
-    assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    def partitions(*sizes):
+        return int(cluster_settings(*sizes)["spark.sql.shuffle.partitions"])
+
+    assert (partitions(64), partitions(8000), partitions(64, 1024**4)) == (200, 16000, 4096)

@@ -2,8 +2,11 @@
 
 The pieces that fit a text form a lattice. A segmentation's probability is the product of its pieces' weights over the
 sum for all segmentations. Adding Gumbel noise to the logarithms and taking the k largest draws k different ones
-without replacement; a best-first (A*) search finds them without listing the rest, since the largest noisy value below
-a node can be drawn before the node is opened.
+without replacement; a best-first (A*) search finds them without listing the rest, since the largest noisy value of a
+group of segmentations can be drawn before the group is opened.
+
+Pieces never reach over words, so the search goes from word to word. The ways through a word are worked out once and
+listed from likely to unlikely, as far as draws ask for them.
 """
 
 from __future__ import annotations
@@ -11,11 +14,14 @@ from __future__ import annotations
 import heapq
 import math
 import os
-import random
 import re
 import zlib
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
+from random import Random
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +33,15 @@ MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 2
 #: How much a piece's rank among the merges tells against it.
 SHARPNESS = 2.0
-#: Ends of words whose lattice a worker remembers; beyond them it starts afresh, which changes no result.
-CACHED_RESTS = 250_000
-END = (0.0, [])
+#: Words whose first way a worker remembers, and those of which it keeps all ways; beyond them it starts afresh, which
+#: changes no result.
+CACHED_WORDS, CACHED_WAYS = 100_000, 10_000
+#: Ways that are listed of a word of up to so many characters, which will recur; a draw beyond them opens a group.
+LISTED, SHORT = 256, 16
+#: Ends of words that are worked out once for all words.
+SHARED_END = 3
+#: Draws from the groups before a way that isn't closed is looked for in order.
+TRIES = 64
 #: A word with the spaces before it; pieces never reach beyond.
 CHUNK = re.compile("▁*[^▁]+|▁+")
 COLUMNS = "doc_id long, sample int, n_tokens long, log_probability double, inclusion double, ids array<int>"
@@ -42,6 +54,83 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+class WordWays:
+    """All ways through a word, as (log probability, ids as 32-bit integers).
+
+    `ways` lists some of them and `groups` holds the others by the first steps that they share: (minus log of the
+    group's probability, number, log probability of the shared steps, place after them, options there that belong to
+    other groups, shared steps). The order of listing depends on nothing but the word.
+    """
+
+    def __init__(self, steps: list[list[tuple]], listed: float | None = None):
+        """steps: at each place the options (share, characters, ids), the likeliest first."""
+        self.steps, self.ways, self.sums, self.number = steps, [], [0.0], 0
+        self.listed = listed or (LISTED if len(steps) <= SHORT else 1)
+        self.groups = [(0.0, 0, 0.0, 0, 0, None)]
+        self._list_one()
+
+    def _list_one(self) -> bool:
+        if not self.groups or len(self.ways) >= self.listed:
+            return False
+        _, _, chance, place, first, path = heapq.heappop(self.groups)
+        while place < len(self.steps):
+            options = self.steps[place]
+            if len(options) > first + 1:
+                self.number += 1
+                mass = chance + math.log(sum([x[0] for x in options[first + 1 :]]))
+                heapq.heappush(self.groups, (-mass, self.number, chance, place, first + 1, path))
+            share, size, ids = options[first]
+            chance, place, first, path = chance + math.log(share), place + size, 0, (path, ids)
+        self.ways.append((chance, _unrolled(path)))
+        self.sums.append(self.sums[-1] + math.exp(chance))
+        return True
+
+    def _from_groups(self, random: Random) -> tuple[float, bytes]:
+        """A way that isn't listed."""
+        least = min(self.groups)[0]
+        _, _, chance, place, first, path = random.choices(self.groups, [math.exp(least - x[0]) for x in self.groups])[0]
+        while place < len(self.steps):
+            options = self.steps[place][first:]
+            share, size, ids = random.choices(options, [x[0] for x in options])[0]
+            chance, place, first, path = chance + math.log(share), place + size, 0, (path, ids)
+        return chance, _unrolled(path)
+
+    def drawn(self, aim: float) -> tuple[float, bytes]:
+        """The way at a place between 0 and 1, if all ways lie in a row by their probability."""
+        while aim >= self.sums[-1] and self._list_one():
+            pass
+        if aim >= self.sums[-1] and self.groups:
+            return self._from_groups(Random(aim))
+        return self.ways[min(bisect_right(self.sums, aim), len(self.ways)) - 1]
+
+    def left(self, closed: list[tuple]) -> float:
+        """Probability of all ways but the closed ones."""
+        listed = sum([math.exp(x[0]) for x in self.ways if x not in closed])
+        unlisted = sum([math.exp(x[0]) for x in closed if x not in self.ways])
+        return listed + max(0.0, sum([math.exp(-x[0]) for x in self.groups]) - unlisted)
+
+    def other(self, aim: float, closed: list[tuple]) -> tuple[float, bytes] | None:
+        """As `drawn`, with the closed ways taken out; None if no other is left."""
+        random, aim, place, last = Random(aim), aim * self.left(closed), 0, None
+        while place < len(self.ways) or self._list_one():
+            if self.ways[place] not in closed:
+                last = self.ways[place]
+                aim -= math.exp(last[0])
+                if aim < 0:
+                    return last
+            place += 1
+        for _ in range(TRIES if self.groups else 0):
+            way = self._from_groups(random)
+            if way not in closed:
+                return way
+        if last is None and self.groups:
+            every = WordWays(self.steps, math.inf)
+            while every.ways[-1] in closed and every._list_one():
+                pass
+            last = every.ways[-1] if every.ways[-1] not in closed else None
+        return last
+
+
 class LatticeSampler:
     """Draws segmentations by the pieces of a SentencePiece model; unknown characters become their bytes."""
 
@@ -53,105 +142,132 @@ class LatticeSampler:
         self.longest = max(map(len, self.pieces))
         self.bytes = [self.model.piece_to_id(f"<0x{k:02X}>") for k in range(256)]
         self.begun = {piece[:size] for piece in self.pieces for size in range(1, len(piece))}
-        self.chunks: dict[str, list] = {}
-        self.known: dict[str, tuple[float, list[tuple]]] = {}
-
-    def _ways(self, rest: str) -> tuple[float, list[tuple]]:
-        """For the rest of a chunk the log weight of all ways through it, and the first steps of these ways.
-
-        A step is (share of all ways, characters, ids). The rests of different words are often the same.
-        """
-        found, steps = self.known.get(rest[1:], END)[0], []
-        for size in range(1, min(len(rest), self.longest) + 1):
-            part = rest[:size]
-            if part in self.pieces:
-                number, weight = self.pieces[part]
-                steps.append((weight + self.known.get(rest[size:], END)[0], size, (number,)))
-            elif size == 1:
-                raw = tuple(self.bytes[x] for x in part.encode("utf-8", "replace"))
-                steps.append((found - SHARPNESS * math.log(40_000) * len(raw), 1, raw))
-            elif part not in self.begun:
-                break
-        if len(steps) == 1:
-            return steps[0][0], [(1.0, *steps[0][1:])]
-        top = max(steps)[0]
-        total = top + math.log(sum([math.exp(x[0] - top) for x in steps]))
-        return total, sorted([(math.exp(weight - total), size, ids) for weight, size, ids in steps], reverse=True)
-
-    def _arcs(self, chunk: str) -> list[list[tuple]]:
-        arcs = []
-        for place in range(len(chunk) - 1, -1, -1):
-            rest = chunk[place:]
-            if rest not in self.known:
-                self.known[rest] = self._ways(rest)
-            arcs.append(self.known[rest][1])
-        return arcs[::-1]
-
-    def _lattice(self, text: str) -> list[list[list[tuple]]]:
-        if len(self.known) > CACHED_RESTS:
-            self.chunks.clear()
-            self.known.clear()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.words: list[str] = []
+        self.ways: dict[int, WordWays] = {}
+        self.firsts: list[bytes] = []
+        self.ends: dict[str, tuple[float, list[tuple]]] = {}
+        #: For each word the log probability of its first way and of all others.
+        self.chances = np.zeros((1024, 2))
+
+    def _steps(self, word: str) -> list[list[tuple]]:
+        totals, steps = [0.0] * (len(word) + 1), [[]] * len(word)
+        for place in range(len(word) - 1, -1, -1):
+            if len(word) - place <= SHARED_END and word[place:] in self.ends:
+                totals[place], steps[place] = self.ends[word[place:]]
+                continue
+            options = []
+            for size in range(1, min(len(word) - place, self.longest) + 1):
+                part = word[place : place + size]
+                piece = self.pieces.get(part)
+                if piece:
+                    number, weight = piece
+                    options.append((weight + totals[place + size], size, (number,)))
+                elif size == 1:
+                    raw = tuple(self.bytes[x] for x in part.encode("utf-8", "replace"))
+                    options.append((totals[place + 1] - SHARPNESS * math.log(40_000) * len(raw), 1, raw))
+                elif part not in self.begun:
+                    break
+            top = max(options)[0]
+            total = totals[place] = top + math.log(sum([math.exp(x[0] - top) for x in options]))
+            steps[place] = sorted([(max(math.exp(x - total), 1e-300), size, ids) for x, size, ids in options], reverse=True)
+            if len(word) - place <= SHARED_END:
+                self.ends[word[place:]] = totals[place], steps[place]
+        return steps
+
+    def _ways(self, number: int) -> WordWays:
+        if number not in self.ways:
+            if len(self.ways) >= CACHED_WAYS:
+                self.ways.clear()
+            self.ways[number] = WordWays(self._steps(self.words[number]))
+        return self.ways[number]
+
+    def _learn(self, word: str) -> None:
+        number = len(self.words)
+        self.words.append(word)
+        ways = self._ways(number)
+        if number == len(self.chances):
+            self.chances = np.concatenate([self.chances, np.zeros_like(self.chances)])
+        left = ways.left(ways.ways[:1])
+        self.chances[number] = ways.ways[0][0], math.log(left) if left else -math.inf
+        self.numbers[word] = number
+        self.firsts.append(ways.ways[0][1])
+
+    def _numbered(self, text: str) -> list[int]:
+        if len(self.words) > CACHED_WORDS:
+            self._forget()
         parts = CHUNK.findall(self.model.normalize(text))
-        for part in parts:
-            if part not in self.chunks:
-                self.chunks[part] = self._arcs(part)
-        return [self.chunks[part] for part in parts]
+        found = list(map(self.numbers.get, parts))
+        if None in found:
+            for part in parts:
+                if part not in self.numbers:
+                    self._learn(part)
+            found = list(map(self.numbers.get, parts))
+        return found
 
-    def sample(self, text: str, count: int, seed: int) -> list[tuple[list[int], float, float]]:
+    def sample(self, text: str, count: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
         """Up to `count` different segmentations as (ids, log probability, chance of being among so many drawn)."""
-        lattice, draw, log, exp = self._lattice(text), random.Random(seed).random, math.log, math.exp
-        # Open nodes with the largest noisy value below them, and the steps from there that are no longer open.
-        waiting = [(log(-log(draw() or 1e-300)), 0, 0.0, 0, 0, None, ())]
-        largest = [-math.inf] * count + [-waiting[0][0]]
-        found, ticket = [], 0
-        while waiting and len(found) < count:
-            cost, _, chance, chunk, place, path, closed = heapq.heappop(waiting)
-            while chunk < len(lattice):
-                arcs = lattice[chunk]
-                while place < len(arcs):
-                    steps = arcs[place]
-                    if closed:
-                        steps = [x for k, x in enumerate(steps) if k not in closed]
-                    if len(steps) == 1:
-                        share, size, ids = steps[0]
-                    else:
-                        total = sum([x[0] for x in steps]) if closed else 1.0
-                        aim = draw() * total
-                        for share, size, ids in steps:
-                            aim -= share
-                            if aim < 0:
-                                break
-                        rest = total - share
-                        if rest < 1e-9:
-                            rest = sum([x[0] for x in steps if x[1] != size])
-                        if rest > 0:
-                            # The largest value of the other steps, given that this one has the largest of all.
-                            place_of_rest = chance + log(rest)
-                            value = place_of_rest - log(exp(min(700.0, place_of_rest + cost)) - log(draw() or 1e-300))
-                            if value > largest[0]:
-                                heapq.heapreplace(largest, value)
-                                ticket += 1
-                                taken = next(k for k, x in enumerate(arcs[place]) if x[1] == size)
-                                heapq.heappush(waiting, (-value, ticket, chance, chunk, place, path, (*closed, taken)))
-                    closed = ()
-                    chance += log(share)
-                    path = (path, ids)
-                    place += size
-                chunk, place = chunk + 1, 0
-            found.append((chance, path))
+        words, random = self._numbered(text), np.random.default_rng(seed)
+        chances, firsts = self.chances[words], [self.firsts[x] for x in words]
+        # Groups that aren't open, by the largest noisy value in them: those that share a segmentation's ways up to a
+        # word and take none of the closed ways there.
+        waiting: list[tuple] = []
+        number = 0
+
+        def noisy(mass, value: float, noise):
+            """The largest noisy value of a group, given that it lies below that of a segmentation outside."""
+            return mass - np.log(np.exp(np.minimum(700.0, mass - value)) - np.log(noise))
+
+        def completed(begun: list[bytes], chance: float, value: float) -> tuple[float, list[bytes]]:
+            """A segmentation that begins like this; all that leave it at a later word wait in groups."""
+            nonlocal number
+            start = len(begun)
+            aims, noise = random.random((2, len(words) - start))
+            own, path = chances[start:].copy(), begun + firsts[start:]
+            for k in np.flatnonzero(aims >= np.exp(own[:, 0])).tolist():
+                way = self._ways(words[start + k]).drawn(aims[k])
+                if way[1] != path[start + k]:
+                    own[k], path[start + k] = (way[0], math.log1p(-math.exp(way[0]))), way[1]
+            ends = chance + np.cumsum(own[:, 0])
+            values = noisy(ends - own[:, 0] + own[:, 1], value, np.maximum(noise, 1e-300))
+            best = np.argpartition(-values, count)[: count + 1] if len(values) > count + 1 else np.arange(len(values))
+            for k in best.tolist():
+                if values[k] > -math.inf:
+                    number += 1
+                    heapq.heappush(waiting, (-values[k], number, start + k, ends[k] - own[k, 0], path, [(own[k, 0], path[start + k])]))
+            return (float(ends[-1]) if len(ends) else chance), path
+
+        with np.errstate(divide="ignore"):
+            found = [completed([], 0.0, -math.log(-math.log(random.random() or 1e-300)))]
+            while waiting and len(found) < count:
+                value, _, place, chance, path, closed = heapq.heappop(waiting)
+                word = self._ways(words[place])
+                way = word.other(random.random(), closed)
+                if way is None:
+                    continue
+                closed = [*closed, way]
+                left = word.left(closed)
+                if left > 0:
+                    number += 1
+                    again = noisy(chance + math.log(left), -value, random.random() or 1e-300)
+                    heapq.heappush(waiting, (-again, number, place, chance, path, closed))
+                found.append(completed([*path[:place], way[1]], chance + way[0], -value))
         limit = -waiting[0][0] if waiting else -math.inf
-        return [(_unrolled(path), chance, 1.0 if chance - limit > 700 else -math.expm1(-exp(chance - limit))) for chance, path in found]
+        return [(np.frombuffer(b"".join(path), dtype=np.int32), chance, 1.0 if chance - limit > 700 else -math.expm1(-math.exp(chance - limit))) for chance, path in found]
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
 
 
-def _unrolled(path: tuple | None) -> list[int]:
+def _unrolled(path: tuple | None) -> bytes:
     parts = []
     while path:
         path, ids = path
         parts.append(ids)
-    return [x for ids in reversed(parts) for x in ids]
+    return array("i", [x for ids in reversed(parts) for x in ids]).tobytes()
 
 
 def lattice_sampler(path: str) -> LatticeSampler:

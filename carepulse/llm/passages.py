@@ -32,8 +32,11 @@ FIRST_SYMBOL, SYMBOLS = 0x10000, 0x100000
 def _stretches(texts: pa.Array) -> tuple:
     """Runs of windows with the same anchor: words, anchor, text, first window and end of each run."""
     words = find_words(texts)
+    count = len(words.starts) - WINDOW + 1
+    if count < 1:
+        none = np.zeros(0, dtype=np.int64)
+        return words, none.astype(np.uint64), none, none, none
     phrases = ngram_codes(word_codes(words), PHRASE)
-    count = max(0, len(words.starts) - WINDOW + 1)
     least, reach = phrases, 1
     while 2 * reach <= WINDOW - PHRASE + 1:
         least, reach = np.minimum(least[: len(least) - reach], least[reach:]), 2 * reach

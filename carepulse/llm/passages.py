@@ -4,11 +4,14 @@ A passage is a window of consecutive words. Each window has an anchor, the small
 phrases inside it, so equal windows have equal anchors wherever they stand. Only stretches of text whose anchor occurs
 in several documents are looked at further. They are dealt to tasks by anchor; a task confirms which windows recur,
 compiles them into an Aho-Corasick automaton of its own and runs its stretches through it to locate every occurrence.
+Anchors with very many windows, such as those of a passage that most documents share, would overload a task: their
+windows are dealt by their own digests instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import compress
 
 import ahocorasick
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.llm.storage import stored
 from carepulse.llm.words import find_words, ngram_codes, word_codes
 from carepulse.sources.tables import read_table
 
@@ -25,8 +29,14 @@ WINDOW = 13
 PHRASE = 5
 #: Size of the filter of shared anchors, as a power of two of bits. A fuller filter lets more through, loses nothing.
 FILTER_BITS = 27
-#: Words get a character each within a task; there are so many characters beyond the basic plane.
-FIRST_SYMBOL, SYMBOLS = 0x10000, 0x100000
+#: An anchor with more windows than this is crowded: its windows are dealt one by one, not all to the same task.
+CROWD = 10_000
+#: Words that a task looks at together, and more only to complete an anchor that isn't crowded. Each different one gets a
+#: character beyond the basic plane, which has 1,048,576 of them: far more than such a portion can hold.
+PORTION = 1 << 18
+FIRST_SYMBOL = 0x10000
+#: Stretches whose windows are sent on together.
+SLICE = 1 << 10
 
 
 def _stretches(texts: pa.Array) -> tuple:
@@ -55,30 +65,38 @@ def _stretches(texts: pa.Array) -> tuple:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, anchors, owner, _, _ = _stretches(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(owner))], ["anchor", "doc_id"])
+        _, anchors, owner, firsts, ends = _stretches(batch.column("text"))
+        columns = [pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(ends - firsts)]
+        yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "windows"])
 
 
-def _shared_anchors(docs: DataFrame) -> np.ndarray:
-    """A filter of fixed size with a bit for each anchor that more than one document has."""
-    anchors = docs.select("doc_id", "text").mapInArrow(_anchors, "anchor long, doc_id long")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+def _anchor_filters(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two filters of fixed size: anchors that more than one document has, and those with more than CROWD windows."""
+    anchors = docs.select("doc_id", "text").mapInArrow(_anchors, "anchor long, doc_id long, windows long")
+    anchors = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("windows").alias("windows"))
     place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    bits = shared.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    found = bits.toPandas()
-    words = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    words[found["word"].to_numpy(dtype=np.int64)] = found["bits"]
-    return words.view(np.uint64)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
+    shared, crowded = F.col("low") < F.col("high"), F.col("windows") > CROWD
+    bits = anchors.where(shared | crowded).groupBy(F.shiftright(place, 6).alias("word"))
+    found = bits.agg(*[F.bit_or(F.when(x, bit).otherwise(F.lit(0))).alias(name) for x, name in ((shared, "shared"), (crowded, "crowded"))]).toPandas()
+    filters = np.zeros((2, 1 << (FILTER_BITS - 6)), dtype=np.int64)
+    filters[:, found["word"].to_numpy(dtype=np.int64)] = found[["shared", "crowded"]].to_numpy(dtype=np.int64).T
+    return filters[0].view(np.uint64), filters[1].view(np.uint64)
 
 
-def _candidates(shared):
-    """Stretches of text around shared anchors."""
+def _marked(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    places = anchors >> np.uint64(64 - FILTER_BITS)
+    return (bits[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _candidates(filters, crowded: bool):
+    """Stretches of text around shared anchors, either the crowded ones or the others."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, crowds = filters.value
         for batch in batches:
             words, anchors, owner, firsts, ends = _stretches(batch.column("text"))
-            places = anchors >> np.uint64(64 - FILTER_BITS)
-            kept = (shared.value[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63))) & np.uint64(1) == 1
+            kept = _marked(shared, anchors) & (_marked(crowds, anchors) == crowded)
             anchors, owner, firsts, ends = anchors[kept], owner[kept], firsts[kept], ends[kept]
             data = words.data.tobytes()
             texts = [data[a:z] for a, z in zip(words.starts[firsts].tolist(), words.ends[ends + WINDOW - 2].tolist())]
@@ -89,22 +107,56 @@ def _candidates(shared):
     return candidates
 
 
-def _located(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words to remove, from stretches in order of anchor and doc_id."""
+def _crowded_windows(filters):
+    """Each window around a crowded anchor by a 128-bit digest of its words."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _candidates(filters, True)(batches):
+            for first in range(0, len(batch), SLICE):
+                own = batch.slice(first, SLICE)
+                digests, counts = [], []
+                for text in own.column("words").to_pylist():
+                    words = text.split()
+                    counts.append(len(words) - WINDOW + 1)
+                    digests += [blake2b(b" ".join(words[k : k + WINDOW]), digest_size=16).digest() for k in range(counts[-1])]
+                rows = own.select(["doc_id", "text_code", "start"]).take(pa.array(np.repeat(np.arange(len(own)), counts)))
+                shift = np.arange(len(digests)) - np.repeat(np.cumsum(counts) - counts, counts)
+                start = pa.array((rows.column("start").to_numpy() + shift).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), *rows.columns[:2], start], ["digest", "doc_id", "text_code", "start"])
+
+    return windows
+
+
+def _repeats_in_crowds(docs: DataFrame, filters) -> DataFrame:
+    """Words to remove around crowded anchors; Spark finds the first document of each window before rows are dealt."""
+    windows = docs.mapInArrow(_crowded_windows(filters), "digest binary, doc_id long, text_code long, start int")
+    windows = stored(windows, "passage-windows")
+    firsts = windows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    firsts = stored(firsts.select("digest", "first"), "passage-firsts")
+    return windows.join(firsts, "digest").where("first < doc_id").select("doc_id", "text_code", "start", (F.col("start") + WINDOW).alias("end"))
+
+
+def _portions(frames: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
+    """Stretches with a character for each word, some PORTION words at a time and never parting those of an anchor."""
     symbols: dict[bytes, str] = {}
-    anchor, firsts = None, {}
+    rows, size, anchor = [], 0, None
     for frame in frames:
-        if len(symbols) > SYMBOLS // 2:
-            names = {symbol: word for word, symbol in symbols.items()}
-            kept = {word: None for window in firsts for word in map(names.get, window)}
-            symbols = {word: chr(FIRST_SYMBOL + k) for k, word in enumerate(kept)}
-            firsts = {"".join(symbols[names[x]] for x in window): doc_id for window, doc_id in firsts.items()}
-        recurring, lines = {}, []
-        for own, doc_id, words in zip(frame["anchor"], frame["doc_id"], frame["words"]):
+        for own, doc_id, code, start, words in zip(frame["anchor"], frame["doc_id"], frame["text_code"], frame["start"], frame["words"]):
+            if own != anchor and size > PORTION:
+                yield rows
+                symbols, rows, size = {}, [], 0
+            anchor = own
             line = "".join([symbols.get(x) or symbols.setdefault(x, chr(FIRST_SYMBOL + len(symbols))) for x in words.split()])
-            lines.append(line)
-            if own != anchor:
-                anchor, firsts = own, {}
+            rows.append((line, doc_id, code, start))
+            size += len(line)
+    yield rows
+
+
+def _located(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words to remove, from stretches in order of anchor and doc_id."""
+    for rows in _portions(frames):
+        firsts, recurring = {}, {}
+        for line, doc_id, _, _ in rows:
             for k in range(len(line) - WINDOW + 1):
                 window = line[k : k + WINDOW]
                 first = firsts.setdefault(window, doc_id)
@@ -117,7 +169,7 @@ def _located(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             automaton.add_word(window, first)
         automaton.make_automaton()
         found = []
-        for line, doc_id, code, start in zip(lines, frame["doc_id"], frame["text_code"], frame["start"]):
+        for line, doc_id, code, start in rows:
             begin = end = -1
             for last, first in automaton.iter(line):
                 if first < doc_id:
@@ -164,10 +216,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     named = docs.select("*", F.xxhash64("text").alias("text_code"))
     known = named.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text_code", F.col("text").cast("string"))
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(known))
-    stretches = known.mapInArrow(_candidates(shared), "anchor long, doc_id long, text_code long, start int, words binary")
+    filters = docs.sparkSession.sparkContext.broadcast(_anchor_filters(known))
+    stretches = known.mapInArrow(_candidates(filters, False), "anchor long, doc_id long, text_code long, start int, words binary")
     dealt = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     found = dealt.mapInPandas(_located, "doc_id long, text_code long, start int, end int")
+    if filters.value[1].any():
+        found = found.union(_repeats_in_crowds(known, filters))
     found = found.groupBy("doc_id", "text_code").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
     found = found.select("doc_id", "text_code", F.col("gone.start").alias("starts"), F.col("gone.end").alias("ends"))
     kept = [x for x in docs.columns if x not in ("n_words", "n_removed", "kept_text", "starts", "ends", "text_code")]

@@ -18,6 +18,9 @@ from carepulse.llm.storage import stored
 from carepulse.llm.tokens import tokenizer_path
 from carepulse.sources.tables import read_table
 
+#: Least score of a predicted language that becomes a document's label.
+SURE = 0.5
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """doc_id and text, with all other columns put away where no operator's column can clash with them."""
@@ -36,11 +39,17 @@ def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def written_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language; those without any letter, empty or null go. Languages are learned from the labels."""
+    """Documents in a language; those without any letter, empty or null go.
+
+    Languages are learned from the labels, and a document without a label gets the predicted one if its score is at
+    least SURE. Labels stay as they are; a document whose language isn't sure stays, without a label.
+    """
     network = train_network(docs.select("doc_id", "text", "lang"))
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _unpacked(predicted_languages(_packed(docs), network).where(F.col("lang_pred") != UNDETERMINED), docs)
+    found = predicted_languages(_packed(docs), network).where(F.col("lang_pred") != UNDETERMINED)
+    label = F.coalesce(F.col("others")["lang"], F.when(F.col("score") >= SURE, F.col("lang_pred")))
+    return _unpacked(found.withColumn("others", F.col("others").withField("lang", label)), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -53,10 +53,17 @@ def written_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest doc_id; rows without doc_id stay."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null")).select(*[f"`{x}`" for x in docs.columns])
+    """One document of each group of near duplicates, that with the smallest doc_id; rows without doc_id stay.
+
+    Rows that repeat a doc_id with another text are documents of their own: each stays or goes by its own group, so a
+    doc_id can still occur more than once. Of rows with the same doc_id and text one stays.
+    """
+    known = _packed(docs.where("doc_id is not null")).withColumn("row_code", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(known.select(F.col("row_code").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_code"), "component_id")
+    members = groups.distinct().join(known.select("doc_id", "row_code").distinct(), "row_code")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_code")).alias("first")).select("first.*")
+    kept = known.join(first, ["doc_id", "row_code"], "left_semi").dropDuplicates(["doc_id", "row_code"])
+    return _unpacked(kept, docs).union(docs.where("doc_id is null").select(*[f"`{x}`" for x in docs.columns]))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,22 +20,39 @@ from carepulse.llm.components import connected_components
 from carepulse.llm.storage import stored
 from carepulse.sources.tables import read_table
 
-#: Filters that a vector is in on average: enough for close pairs to share several.
-FILTERS_PER_VECTOR = 24
+#: Chance that two vectors whose cosine is just at the limit share a filter, however many vectors there are.
+RECALL = 0.97
+#: Random pairs at the limit by which the caps are sized.
+PAIRS = 1000
 LEAST_CODE = 32
 LEAST_DIMENSIONS = 8
 
 
-def cap_height(dimensions: int, share: float) -> float:
-    """The cosine above which a share of all directions lies around any given one."""
-    cosines = np.linspace(-1, 1, 200_001)
-    density = (1 - cosines**2) ** ((dimensions - 3) / 2)
-    above = np.cumsum(density[::-1])[::-1]
-    return float(cosines[np.searchsorted(-above, -share * above[0])])
+def _front(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of values that no other pair exceeds in both."""
+    order = np.argsort(-a)
+    a, b = a[order], b[order]
+    kept = b >= np.maximum.accumulate(b)
+    return a[kept], b[kept]
+
+
+def cap_height(rotation: np.ndarray, one: np.ndarray, two: np.ndarray, cosine: float, random: np.random.Generator) -> float:
+    """The height of caps at which a share RECALL of random pairs at a cosine has a filter in common."""
+    best = []
+    for _ in range(PAIRS):
+        x, away = random.normal(size=(2, len(rotation)))
+        x /= np.linalg.norm(x)
+        away -= (away @ x) * x
+        y = cosine * x + math.sqrt(max(0.0, 1 - cosine**2)) * away / np.linalg.norm(away) if len(x) > 1 else x
+        x, y = x @ rotation, y @ rotation
+        first = _front(one @ x[: one.shape[1]], one @ y[: one.shape[1]])
+        second = _front(two @ x[one.shape[1] :], two @ y[one.shape[1] :])
+        best.append(np.minimum(*[np.add.outer(a, b) for a, b in zip(first, second)]).max())
+    return float(np.quantile(best, 1 - RECALL, method="lower")) - 1e-9
 
 
 @lru_cache(maxsize=8)
-def product_code(dimensions: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+def product_code(dimensions: int, size: int, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """A random rotation, two codes of unit vectors for the halves of the rotated space, and the height of the caps."""
     random = np.random.default_rng(dimensions * 1_000_003 + size)
     wide = max(dimensions, LEAST_DIMENSIONS)
@@ -44,12 +61,12 @@ def product_code(dimensions: int, size: int) -> tuple[np.ndarray, np.ndarray, np
     for width in (wide // 2, wide - wide // 2):
         code = random.normal(size=(size, width))
         codes.append(code / np.linalg.norm(code, axis=1, keepdims=True) / math.sqrt(2))
-    return rotation, codes[0], codes[1], cap_height(wide, FILTERS_PER_VECTOR / size**2)
+    return rotation, codes[0], codes[1], cap_height(rotation, *codes, cosine, random)
 
 
-def decoded_filters(vector: np.ndarray, size: int) -> np.ndarray:
+def decoded_filters(vector: np.ndarray, size: int, cosine: float) -> np.ndarray:
     """All filters whose cap holds a vector; the second code is only looked through where the first leaves a chance."""
-    rotation, one, two, height = product_code(len(vector), size)
+    rotation, one, two, height = product_code(len(vector), size, cosine)
     turned = vector @ rotation / np.linalg.norm(vector)
     first, second = one @ turned[: one.shape[1]], two @ turned[one.shape[1] :]
     hopeful = np.flatnonzero(first >= height - second.max())
@@ -57,10 +74,10 @@ def decoded_filters(vector: np.ndarray, size: int) -> np.ndarray:
     return hopeful[rows] * size + columns
 
 
-def _filtered(size: int):
+def _filtered(size: int, cosine: float):
     def filtered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [decoded_filters(np.asarray(x, dtype=np.float64), size) for x in frame["embedding"]]
+            found = [decoded_filters(np.asarray(x, dtype=np.float64), size, cosine) for x in frame["embedding"]]
             lengths = [len(x) for x in found]
             filters = np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
             yield pd.DataFrame({"code": np.repeat(frame["code"].to_numpy(), lengths), "space": np.repeat(frame["space"].to_numpy(), lengths), "filter": filters})
@@ -84,8 +101,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     Vectors link if their labels are equal and not null and their cosine, in double precision, is at least `cosine`.
     Those that are null, empty or zero or hold a null or a value that isn't finite link with nothing. Equal vectors are
-    compared as one and counted each. Every pair found is verified; a pair at the limit is missed with a chance of well
-    under a tenth. `component_id` is the smallest vec_id that links reach, `kept` marks the vector that has it.
+    compared as one and counted each. Every pair found is verified; a pair at the limit is missed with a chance of
+    about 1 - RECALL, closer ones with less, whatever the number of vectors. `component_id` is the smallest vec_id that
+    links reach, `kept` marks the vector that has it.
     """
     values = F.transform("embedding", lambda x: x.cast("double"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
@@ -98,7 +116,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     most = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     size = max(LEAST_CODE, math.ceil(2 * math.sqrt(most)))
-    filters = nodes.select("code", "space", "embedding").mapInPandas(_filtered(size), "code long, space long, filter long")
+    filters = nodes.select("code", "space", "embedding").mapInPandas(_filtered(size, cosine), "code long, space long, filter long")
     one, other = filters.withColumnRenamed("code", "a"), filters.withColumnRenamed("code", "b")
     pairs = one.join(other, ["space", "filter"]).where("a < b").select("a", "b").distinct()
     for side in "ab":

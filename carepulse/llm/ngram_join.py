@@ -219,7 +219,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> Dat
 
     Documents that meet in an n-gram are first compared with the few most central of them. That joins a group of near
     copies without comparing all its pairs; only documents that are still in different components afterwards are
-    compared with each other. So no link between components is missed, and no pair is compared twice.
+    compared with each other. So no link between components is missed, and no pair is compared twice. Links within a
+    component are not all looked for; `near_duplicate_links` lists them.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(docs.mapInArrow(_signatures(n), SIGNATURES), "ngram-signatures")
@@ -246,6 +247,25 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> Dat
     return rows.join(groups, "set_code", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def near_duplicate_links(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """Every link between different n-gram sets of (doc_id, text), as (a, b): the smallest doc_id of either set, a < b.
+
+    Links are those of `near_duplicate_groups`, which finds the components without comparing all pairs of a group. Here
+    all are compared, so time and result grow with the square of the number of different sets in a group.
+    """
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    signed = stored(docs.mapInArrow(_signatures(n), SIGNATURES), "ngram-signatures")
+    levels = docs.sparkSession.sparkContext.broadcast(_summed_counters(signed))
+    nodes = signed.where("n_shingles > 0").groupBy(F.col("set_code").alias("code")).agg(F.min("doc_id").alias("doc_id"), F.first("spread").alias("spread"))
+    nodes = stored(nodes, "ngram-nodes")
+    members = stored(_meetings(docs, n, percent, levels), "ngram-meetings").select("gram", F.struct("code", "size", "left").alias("own"))
+    met = members.join(members.withColumnRenamed("own", "other"), "gram").where("own.code < other.code")
+    links = _verified(stored(_plausible(_pairs(met, percent), nodes, percent), "ngram-pairs"), docs, nodes, n, percent)
+    for side in "ab":
+        links = links.join(nodes.select(F.col("code").alias(side), F.col("doc_id").alias(f"doc_{side}")), side)
+    return links.select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of the documents table: five-word n-grams, similarity of 0.75 or more."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -23,9 +23,11 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carepulse.sources.tables import read_table
 
@@ -297,6 +299,25 @@ def sampled_segmentations(docs: DataFrame, model: str, count: int = SAMPLES, see
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(sample, COLUMNS)
 
 
+def decoded_texts(segmentations: DataFrame, model: str) -> DataFrame:
+    """All rows and columns with `decoded`, the text that `ids` stand for; null ids give a null text.
+
+    That is the text as the model normalizes it, so all segmentations of a text decode to the same.
+    """
+    kept = [x for x in segmentations.columns if x != "decoded"]
+    rows = segmentations.select(*[f"`{x}`" for x in kept])
+    schema = StructType([*rows.schema.fields, StructField("decoded", StringType())])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = sentencepiece.SentencePieceProcessor(model_file=model)
+        for batch in batches:
+            texts = [processor.decode(x.as_py()) if x.is_valid and len(x) else "" if x.is_valid else None for x in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*kept, "decoded"])
+
+    return rows.mapInArrow(decode, schema)
+
+
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two sampled segmentations of every document of the documents table."""
-    return sampled_segmentations(read_table(spark, folder, "documents"), model_path())
+    """Two sampled segmentations of every document of the documents table, with a checksum of the text they decode to."""
+    found = decoded_texts(sampled_segmentations(read_table(spark, folder, "documents"), model_path()), model_path())
+    return found.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

@@ -34,7 +34,7 @@ UNIT = 1_000_000_000
 #: Bytes of text worked on at a time; a longer text is worked on alone.
 PIECE_BYTES = 1 << 25
 #: Shares compared at a time.
-BLOCK_SHARES = 2_000_000
+BLOCK_SHARES = 200_000
 
 _IN_TERM = np.zeros(256, dtype=bool)
 _IN_TERM[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True

@@ -20,11 +20,11 @@ ADMISSION_FAMILY = "RD"
 
 @dataclass(frozen=True)
 class Scope:
-    """The state and competence months an analysis covers."""
+    """The state and competence months an analysis covers; a year of None stands for every year."""
 
     state_code: str = "35"
     state_abbr: str = "SP"
-    year: str = "2024"
+    year: str | None = "2024"
     months: tuple[str, ...] = field(default=("02", "06", "08", "12"))
 
     @property
@@ -34,6 +34,9 @@ class Scope:
 
 
 DEFAULT_SCOPE = Scope()
+EVERY_MONTH = tuple(f"{month:02d}" for month in range(1, 13))
+YEAR_SCOPE = Scope(months=EVERY_MONTH)
+ALL_TIME = Scope(year=None, months=EVERY_MONTH)
 
 
 def file_family(source_file: str = "source_file") -> Column:
@@ -76,14 +79,15 @@ def require_admission_family(raw: DataFrame) -> None:
         raise ValueError("no admission file family 'RD' among the landed files")
 
 
+def state_files(raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Rows of the state's RD files, whatever their competence month, every column kept."""
+    return raw.filter(_family_prefix(ADMISSION_FAMILY) & F.col("UF_ZI").startswith(scope.state_code))
+
+
 def scope_admissions(raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Rows of the state's RD files for the scoped year and months, every column kept."""
-    return raw.filter(
-        _family_prefix(ADMISSION_FAMILY)
-        & F.col("UF_ZI").startswith(scope.state_code)
-        & (F.col("ANO_CMPT") == scope.year)
-        & F.col("MES_CMPT").isin(list(scope.months))
-    )
+    year = F.col("ANO_CMPT").rlike(r"^[0-9]{4}\z") if scope.year is None else F.col("ANO_CMPT") == scope.year
+    return state_files(raw, scope).filter(year & F.col("MES_CMPT").isin(list(scope.months)))
 
 
 def ingest_admissions(raw: DataFrame, scope: Scope = DEFAULT_SCOPE, check_family: bool = True) -> DataFrame:

@@ -10,6 +10,9 @@ task.
 Joins are left to the optimizer: with adaptive execution on, Spark
 broadcasts a side only when its measured size is under the broadcast
 threshold and otherwise shuffles both sides on the municipality key.
+
+``within`` names columns, such as the state, that keep several independent
+analyses apart in one table: each value gets the rows it would get alone.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def year_month(year: str = "period_year", month: str = "period_month"):
 CELL_KEYS = ["period_year", "period_month", "chapter", "municipality_id", "facility_id"]
 
 
-def admission_cells(silver: DataFrame) -> DataFrame:
+def admission_cells(silver: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The admissions reduced to one row per competence month, chapter, municipality and facility.
 
     Each cell keeps exact integer sums (row count, stay and age totals with
@@ -42,7 +45,7 @@ def admission_cells(silver: DataFrame) -> DataFrame:
     task. A job that builds several tables from the cells stores them first:
     each branch of a plan would otherwise scan the admissions again.
     """
-    return silver.groupBy(*CELL_KEYS).agg(
+    return silver.groupBy(*within, *CELL_KEYS).agg(
         F.count(F.lit(1)).alias("admissions"),
         F.sum(F.col("stay_days").cast("long")).alias("stay_sum"),
         F.count("stay_days").alias("stay_n"),
@@ -65,21 +68,23 @@ def _mean_amount():
     return mean_micros_half_up(F.sum("amount_micros"), F.sum("amount_n"), 2).alias("avg_amount")
 
 
-def monthly_seasonality(cells: DataFrame) -> DataFrame:
+def monthly_seasonality(cells: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Admissions, mean stay and amounts per competence month."""
-    return cells.groupBy("period_year", "period_month").agg(
+    return cells.groupBy(*within, "period_year", "period_month").agg(
         _admissions(),
         _mean_stay(),
         _mean_amount(),
         micros_to_double(F.sum("amount_micros")).alias("total_amount"),
-    ).select("period_year", "period_month", "admissions", "avg_stay_days", "avg_amount", "total_amount", year_month())
+    ).select(
+        *within, "period_year", "period_month", "admissions", "avg_stay_days", "avg_amount", "total_amount", year_month()
+    )
 
 
-def municipality_volume(cells: DataFrame) -> DataFrame:
+def municipality_volume(cells: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Volume, mean stay, age, amount and distinct facilities per treating municipality."""
     return (
         cells.filter(F.col("municipality_id").isNotNull())
-        .groupBy("municipality_id")
+        .groupBy(*within, "municipality_id")
         .agg(
             _admissions(),
             _mean_stay(),
@@ -90,10 +95,10 @@ def municipality_volume(cells: DataFrame) -> DataFrame:
     )
 
 
-def municipality_capacity(capacity: DataFrame, bridge: DataFrame) -> DataFrame:
+def municipality_capacity(capacity: DataFrame, bridge: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Facility beds summed into every municipality where the facility treats patients."""
-    joined = capacity.filter(F.col("facility_id").isNotNull()).join(bridge, "facility_id")
-    return joined.groupBy("municipality_id").agg(
+    joined = capacity.filter(F.col("facility_id").isNotNull()).join(bridge, [*within, "facility_id"])
+    return joined.groupBy(*within, "municipality_id").agg(
         F.sum("beds").alias("beds"),
         F.sum("public_beds").alias("public_beds"),
         F.sum("icu_beds").alias("icu_beds"),
@@ -101,11 +106,12 @@ def municipality_capacity(capacity: DataFrame, bridge: DataFrame) -> DataFrame:
     )
 
 
-def capacity_indicator(volume: DataFrame, capacity: DataFrame) -> DataFrame:
+def capacity_indicator(volume: DataFrame, capacity: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Admissions per bed and public-bed share for every treating municipality."""
-    joined = volume.join(capacity.select("municipality_id", "beds", "public_beds"), "municipality_id", "left")
+    keys = [*within, "municipality_id"]
+    joined = volume.join(capacity.select(*keys, "beds", "public_beds"), keys, "left")
     return joined.select(
-        "municipality_id",
+        *keys,
         "admissions",
         "avg_stay_days",
         "facilities",
@@ -117,9 +123,9 @@ def capacity_indicator(volume: DataFrame, capacity: DataFrame) -> DataFrame:
     )
 
 
-def chapter_summary(cells: DataFrame) -> DataFrame:
+def chapter_summary(cells: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Admissions, mean stay and mean amount per diagnosis chapter."""
-    return cells.groupBy("chapter").agg(_admissions(), _mean_stay(), _mean_amount())
+    return cells.groupBy(*within, "chapter").agg(_admissions(), _mean_stay(), _mean_amount())
 
 
 def population_names(population: DataFrame | None) -> DataFrame | None:
@@ -132,39 +138,41 @@ def population_names(population: DataFrame | None) -> DataFrame | None:
     )
 
 
-def chapter_by_municipality(cells: DataFrame, population: DataFrame | None) -> DataFrame:
+def chapter_by_municipality(
+    cells: DataFrame, population: DataFrame | None, within: tuple[str, ...] = ()
+) -> DataFrame:
     """Admissions per chapter and treating municipality, named from the population table."""
-    counts = (
-        cells.filter(F.col("municipality_id").isNotNull()).groupBy("chapter", "municipality_id").agg(_admissions())
-    )
+    known = cells.filter(F.col("municipality_id").isNotNull())
+    counts = known.groupBy(*within, "chapter", "municipality_id").agg(_admissions())
     names = population_names(population)
     if names is None:
         return counts.withColumn("municipality_name", F.lit(None).cast("string"))
     return counts.join(names.select("municipality_id", "municipality_name"), "municipality_id", "left").select(
-        "chapter", "municipality_id", "admissions", "municipality_name"
+        *within, "chapter", "municipality_id", "admissions", "municipality_name"
     )
 
 
-def chapter_by_month(cells: DataFrame) -> DataFrame:
+def chapter_by_month(cells: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Admissions per chapter and competence month."""
     return (
-        cells.groupBy("chapter", "period_year", "period_month")
+        cells.groupBy(*within, "chapter", "period_year", "period_month")
         .agg(_admissions())
-        .select("chapter", "period_year", "period_month", "admissions", year_month())
+        .select(*within, "chapter", "period_year", "period_month", "admissions", year_month())
     )
 
 
-def dominant_chapter(by_municipality: DataFrame) -> DataFrame:
+def dominant_chapter(by_municipality: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The leading chapter of each municipality (ties to the smallest label) and its share.
 
     One aggregation: the minimum of (-admissions, chapter) is the largest
     cell with the smallest label among ties, so no window sort is needed.
     """
     best = F.min(F.struct((-F.col("admissions")).alias("neg"), F.col("chapter").alias("chapter")))
-    agg = by_municipality.groupBy("municipality_id").agg(
+    agg = by_municipality.groupBy(*within, "municipality_id").agg(
         best.alias("best"), F.sum("admissions").alias("total")
     )
     return agg.select(
+        *within,
         "municipality_id",
         F.col("best.chapter").alias("dominant_chapter"),
         ratio_half_up(-F.col("best.neg"), F.col("total"), 3).alias("dominant_share"),
@@ -172,10 +180,10 @@ def dominant_chapter(by_municipality: DataFrame) -> DataFrame:
 
 
 def extended_indicator(
-    indicator: DataFrame, dominant: DataFrame, population: DataFrame | None
+    indicator: DataFrame, dominant: DataFrame, population: DataFrame | None, within: tuple[str, ...] = ()
 ) -> DataFrame:
     """Flagship table: pressure, dominant cause and admissions per 1,000 residents per municipality."""
-    out = indicator.join(dominant, "municipality_id", "left")
+    out = indicator.join(dominant, [*within, "municipality_id"], "left")
     names = population_names(population)
     if names is None:
         out = out.withColumn("municipality_name", F.lit(None).cast("string")).withColumn(
@@ -184,6 +192,7 @@ def extended_indicator(
     else:
         out = out.join(names, "municipality_id", "left")
     return out.select(
+        *within,
         "municipality_id",
         "admissions",
         "avg_stay_days",

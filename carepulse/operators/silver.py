@@ -36,9 +36,10 @@ SILVER_ADMISSION_COLUMNS = [
 ]
 
 
-def typed_admissions(bronze: DataFrame) -> DataFrame:
-    """Type and decode every bronze admission row, valid or not."""
+def typed_admissions(bronze: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Type and decode every bronze admission row, valid or not; `carried` columns come along as they are."""
     return bronze.select(
+        *carried,
         whole_number("CNES").alias("facility_id"),
         whole_number("MUNIC_RES").alias("residence_municipality_id"),
         whole_number("MUNIC_MOV").alias("municipality_id"),
@@ -55,9 +56,9 @@ def typed_admissions(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_admissions(bronze: DataFrame) -> DataFrame:
+def silver_admissions(bronze: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per valid admission: non-negative stay and amount; nothing deduplicated."""
-    typed = typed_admissions(bronze)
+    typed = typed_admissions(bronze, carried)
     return typed.filter((F.col("stay_days") >= 0) & (F.col("amount") >= 0))
 
 
@@ -70,14 +71,14 @@ def diagnosis_chapters(raw: DataFrame) -> DataFrame:
     )
 
 
-def facility_capacity(bronze_beds: DataFrame) -> DataFrame:
-    """Each facility's bed counts averaged over its snapshots, rounded half up."""
+def facility_capacity(bronze_beds: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Each facility's bed counts averaged over its snapshots, rounded half up; apart for each value of `within`."""
     keyed = bronze_beds.withColumn("facility_id", digits_number("CNES"))
 
     def mean_round(c: str, name: str):
         return mean_half_up(c, 0).cast("long").alias(name)
 
-    return keyed.groupBy("facility_id").agg(
+    return keyed.groupBy(*within, "facility_id").agg(
         F.min("NOME_ESTABELECIMENTO").alias("facility_name"),
         F.min("MUNICIPIO").alias("municipality_name"),
         mean_round("LEITOS_EXISTENTES", "beds"),
@@ -88,11 +89,11 @@ def facility_capacity(bronze_beds: DataFrame) -> DataFrame:
     )
 
 
-def facility_municipality(silver: DataFrame) -> DataFrame:
-    """Distinct (facility_id, municipality_id) pairs seen in the admissions, both non-NULL."""
+def facility_municipality(silver: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (facility_id, municipality_id) pairs seen in the admissions, both non-NULL; apart for each value of `within`."""
     return (
         silver.filter(F.col("facility_id").isNotNull() & F.col("municipality_id").isNotNull())
-        .select("facility_id", "municipality_id")
+        .select(*within, "facility_id", "municipality_id")
         .distinct()
     )
 

@@ -17,16 +17,16 @@ import logging
 import os
 import uuid
 import zlib
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import bronze, gold, models, reports, silver
-from carepulse.operators.bronze import DEFAULT_SCOPE, Scope
+from carepulse.operators.bronze import ALL_TIME, DEFAULT_SCOPE, Scope
 from carepulse.plans.layers import Layers, read_optional
-from carepulse.sources import registry, serving, sheets
-from carepulse.sources.tables import read_table, stored, workspace
+from carepulse.sources import monthly, registry, serving, sheets
+from carepulse.sources.tables import ADMISSION_COLUMNS, read_table, stored, workspace
 
 LOG = logging.getLogger(__name__)
 
@@ -49,10 +49,14 @@ SILVER_SCHEMA = (
 )
 
 
-def job_folder(spark: SparkSession, root: str, job: str) -> str:
-    """The output folder of ``job`` over the landing ``root``: the same for every run, so a rerun replaces its tables."""
+def job_folder(spark: SparkSession, root: str, job: str, scope: Scope = DEFAULT_SCOPE) -> str:
+    """The output folder of ``job`` over the landing ``root`` for one scope.
+
+    It is the same for every run, so a rerun replaces its tables, and no other scope's run does.
+    """
     landing = f"{os.path.basename(root.rstrip('/'))}-{zlib.crc32(root.rstrip('/').encode()):08x}"
-    return os.path.join(workspace(spark), "jobs", landing, job)
+    covered = "-".join([scope.state_abbr, scope.year or "all", *scope.months])
+    return os.path.join(workspace(spark), "jobs", landing, covered, job)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -143,35 +147,44 @@ def build_silver_tables(bronze_admissions: DataFrame, bronze_beds: DataFrame, ou
 def build_gold_tables(
     spark: SparkSession, silver_root: str, population: DataFrame | None, out: str
 ) -> dict[str, DataFrame]:
-    """Write the eight gold tables from the stored silver tables; return them read back.
+    """Write the eight gold tables from the stored silver tables; return them read back."""
+    silver_tables = [read_layer(spark, silver_root, name) for name in SILVER_TABLES]
+    return write_gold_tables(*silver_tables, population, lambda name, df: write_table(df, out, name))
+
+
+def write_gold_tables(
+    admissions: DataFrame,
+    capacity: DataFrame,
+    bridge: DataFrame,
+    population: DataFrame | None,
+    write: Callable[[str, DataFrame], DataFrame],
+    within: tuple[str, ...] = (),
+) -> dict[str, DataFrame]:
+    """Build the eight gold tables, each handed to ``write``, which returns it read back from storage.
 
     The admissions are read once, into the stored admission cells; every
     other table is written in lineage order from stored earlier tables, so
     nothing upstream is recomputed and a lost executor only redoes the
     table being written.
     """
-    admissions = read_layer(spark, silver_root, "silver_admissions")
-    capacity = read_layer(spark, silver_root, "facility_capacity")
-    bridge = read_layer(spark, silver_root, "facility_municipality")
-    cells = write_table(gold.admission_cells(admissions), out, "admission_cells")
+    cells = write("admission_cells", gold.admission_cells(admissions, within))
     written: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> None:
-        written[name] = write_table(df, out, name)
-
-    put("monthly_seasonality", gold.monthly_seasonality(cells))
-    put("municipality_volume", gold.municipality_volume(cells))
-    put("municipality_capacity", gold.municipality_capacity(capacity, bridge))
-    put("capacity_indicator", gold.capacity_indicator(written["municipality_volume"], written["municipality_capacity"]))
-    put("chapter_summary", gold.chapter_summary(cells))
-    put("chapter_by_municipality", gold.chapter_by_municipality(cells, population))
-    put("chapter_by_month", gold.chapter_by_month(cells))
+        written[name] = write(name, df)
+
+    put("monthly_seasonality", gold.monthly_seasonality(cells, within))
+    put("municipality_volume", gold.municipality_volume(cells, within))
+    put("municipality_capacity", gold.municipality_capacity(capacity, bridge, within))
     put(
-        "extended_indicator",
-        gold.extended_indicator(
-            written["capacity_indicator"], gold.dominant_chapter(written["chapter_by_municipality"]), population
-        ),
+        "capacity_indicator",
+        gold.capacity_indicator(written["municipality_volume"], written["municipality_capacity"], within),
     )
+    put("chapter_summary", gold.chapter_summary(cells, within))
+    put("chapter_by_municipality", gold.chapter_by_municipality(cells, population, within))
+    put("chapter_by_month", gold.chapter_by_month(cells, within))
+    dominant = gold.dominant_chapter(written["chapter_by_municipality"], within)
+    put("extended_indicator", gold.extended_indicator(written["capacity_indicator"], dominant, population, within))
     return written
 
 
@@ -206,30 +219,25 @@ def build_silver(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -
     """Silver job: overwrite the three silver tables of the landing and report their row counts."""
     layers = Layers(spark, root, scope)
     admissions = bronze.ingest_admissions(layers.raw_admissions, scope)
-    tables = build_silver_tables(admissions, layers.bronze_beds, job_folder(spark, root, "silver"))
+    tables = build_silver_tables(admissions, layers.bronze_beds, job_folder(spark, root, "silver", scope))
     return _report(spark, [(n, t.count()) for n, t in tables.items()])
 
 
 def _is_written(spark: SparkSession, root: str, names: list[str]) -> bool:
-    try:
-        for name in names:
-            read_layer(spark, root, name)
-        return True
-    except AnalysisException as err:
-        if (err.getCondition() or "") == "PATH_NOT_FOUND":
-            return False
-        raise
+    """Whether each table was written to its end: an interrupted write leaves no success marker."""
+    markers = [spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, name, "_SUCCESS")) for name in names]
+    return all(m.getFileSystem(spark._jsc.hadoopConfiguration()).exists(m) for m in markers)
 
 
-def build_gold(spark: SparkSession, root: str) -> DataFrame:
+def build_gold(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Gold job: the eight gold tables and their exports from the silver tables that ``build_silver`` wrote.
 
-    A landing whose silver tables were never written gets them first.
+    A landing whose silver tables for the scope were never written, or not to their end, gets them first.
     """
-    silver_root = job_folder(spark, root, "silver")
+    silver_root = job_folder(spark, root, "silver", scope)
     if not _is_written(spark, silver_root, SILVER_TABLES):
-        build_silver(spark, root)
-    out = job_folder(spark, root, "gold")
+        build_silver(spark, root, scope)
+    out = job_folder(spark, root, "gold", scope)
     written = build_gold_tables(spark, silver_root, read_optional(spark, root, "population"), out)
     export_gold(spark, written, os.path.join(out, "serving"))
     return _report(spark, [(n, written[n].count()) for n in GOLD_TABLES])
@@ -268,6 +276,26 @@ def export_serving_csv(spark: SparkSession, root: str) -> DataFrame:
     return serving.export_tables(spark, serving_tables(spark, root), job_folder(spark, root, "serving"))
 
 
+def export_named_tables(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Export the gold tables and the municipality directory for review, with names beside the municipality codes."""
+    layers = Layers(spark, root, scope, keep_cells=True)
+    landed = read_optional(spark, root, "municipality_directory")
+    directory = None if landed is None else gold.directory_codes(landed)
+    tables = gold_layers(layers) | ({} if directory is None else {"directory_codes": directory})
+    return serving.export_named_tables(spark, tables, directory, job_folder(spark, root, "named", scope))
+
+
+def land_monthly_files(spark: SparkSession, folder: str, out: str, scope: Scope = ALL_TIME) -> DataFrame:
+    """Land monthly admission files, however each stores its columns, as one typed table written by overwrite.
+
+    The report of the file families found is written beside it.
+    """
+    rows, families = monthly.read_monthly_files(spark, folder, ADMISSION_COLUMNS)
+    write_table(families, out, "file_families")
+    landed = bronze.ingest_admissions(rows, scope, check_family=False)
+    return write_table(silver.silver_admissions(landed), out, "silver_admissions")
+
+
 def read_serving_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the capacity indicator and read it back by its declared schema."""
     indicator = Layers(spark, root, keep_cells=True).indicator
@@ -292,10 +320,9 @@ ORDER BY public_bed_share DESC, municipality_id
 """
 
 
-def register_gold_views(spark: SparkSession, root: str) -> list[str]:
-    """Expose the gold tables of the landing as temporary views under their names."""
-    layers = Layers(spark, root, keep_cells=True)
-    views = {
+def gold_layers(layers: Layers) -> dict[str, DataFrame]:
+    """The eight gold tables by name."""
+    return {
         "monthly_seasonality": layers.seasonality,
         "municipality_volume": layers.volume,
         "municipality_capacity": layers.municipality_capacity,
@@ -305,6 +332,11 @@ def register_gold_views(spark: SparkSession, root: str) -> list[str]:
         "chapter_by_month": layers.by_month,
         "extended_indicator": layers.extended,
     }
+
+
+def register_gold_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the gold tables of the landing as temporary views under their names."""
+    views = gold_layers(Layers(spark, root, keep_cells=True))
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
@@ -335,7 +367,7 @@ def replace_months(run: DataFrame, table: str, scope: Scope = DEFAULT_SCOPE) ->
     month. Delivering the same months again leaves the table unchanged.
     """
     spark = run.sparkSession
-    landed = bronze.ingest_admissions(run, scope, check_family=False)
+    landed = stored(bronze.ingest_admissions(run, scope, check_family=False), "delivered-admissions")
     rows = silver.silver_admissions(landed)
     keys = PARTITIONS["silver_admissions"]
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table)

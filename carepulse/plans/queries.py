@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import bronze, coverage, flows, models, reports, silver, stats
-from carepulse.operators.bronze import DEFAULT_SCOPE, Scope
+from carepulse.operators import bronze, coverage, demand, flows, models, occupancy, relief, reports, silver, stats
+from carepulse.operators.bronze import ALL_TIME, DEFAULT_SCOPE, YEAR_SCOPE, Scope
 from carepulse.plans.layers import Layers
 from carepulse.sources import registry, sheets
 from carepulse.sources.tables import read_table, stored
@@ -210,6 +210,50 @@ def stay_date_consistency(spark: SparkSession, root: str, scope: Scope = DEFAULT
     return flows.stay_date_consistency(bronze.scope_admissions(layers.raw_admissions, layers.scope))
 
 
+# ---------------------------------------------------------------- demand and relief
+
+
+def resubmission_report(spark: SparkSession, root: str, scope: Scope = ALL_TIME) -> DataFrame:
+    """Per month, the authorisations that appear again with another amount."""
+    landed = bronze.scope_admissions(read_table(spark, root, "raw_admissions"), scope)
+    return demand.resubmission_report(silver.silver_admissions(landed, ("N_AIH",)))
+
+
+def demand_growth(spark: SparkSession, root: str, scope: Scope = YEAR_SCOPE) -> DataFrame:
+    """Monthly trend of admissions per municipality and chapter, and per municipality."""
+    return demand.demand_growth(Layers(spark, root, scope, keep_cells=True).cells)
+
+
+def avoidable_admissions(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Admissions that primary care could avoid, per home municipality."""
+    layers = Layers(spark, root, scope)
+    return demand.avoidable_admissions(layers.admissions, layers.population)
+
+
+def case_mix_stay(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Bed days of each facility against those expected for its patients."""
+    return demand.case_mix_stay(Layers(spark, root, scope).admissions)
+
+
+def readmissions(spark: SparkSession, root: str, scope: Scope = ALL_TIME) -> DataFrame:
+    """Share of each facility's patients who are admitted again within 30 days."""
+    landed = bronze.scope_admissions(read_table(spark, root, "raw_admissions"), scope)
+    return occupancy.readmissions(silver.silver_admissions(landed, ("N_AIH", "NASC", "SEXO", "CEP", "MORTE")))
+
+
+def bed_occupancy(spark: SparkSession, root: str, scope: Scope = YEAR_SCOPE) -> DataFrame:
+    """Patient days, peak and occupancy of each facility's beds per month of the year."""
+    landed = bronze.state_files(read_table(spark, root, "raw_admissions"), scope)
+    stays = silver.typed_admissions(landed, ("N_AIH",))
+    return occupancy.bed_occupancy(stays, Layers(spark, root, scope).bronze_beds, int(scope.year))
+
+
+def relief_facilities(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """For each facility with beds, the nearest ones under lower pressure."""
+    places = relief.facility_places(registry_flatten(spark, root))
+    return relief.relief_facilities(facility_pressure(spark, root, scope), places)
+
+
 # ---------------------------------------------------------------- reports
 
 

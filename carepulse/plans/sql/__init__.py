@@ -46,4 +46,6 @@ def statement(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{n} AS (\n{_load(n)[1]}\n)" for n in order)
+    if body.startswith("WITH "):
+        return f"WITH {ctes},\n{body.removeprefix('WITH ')}"
     return f"WITH {ctes}\n{body}"

@@ -91,28 +91,17 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(
-    pages: DataFrame, state_code: int = 35, max_pages: int = MAX_PAGES, enough: int = ENOUGH_RECORDS
-) -> DataFrame:
-    """(crawl_id, page_no) of the pages a crawl walk keeps.
-
-    Within each crawl, in page order and over its first ``max_pages`` pages
-    (later ones are dropped by number, unparsed): stop before a page with no
-    records or whose first record equals the previous page's first record;
-    stop after the page at which the state records kept reach ``enough``.
-    """
+def _first_pages(pages: DataFrame, max_pages: int) -> DataFrame:
+    """The first `max_pages` pages of each crawl by number; later ones are never parsed."""
     order = Window.partitionBy("crawl_id").orderBy("page_no")
     counted = pages.select("crawl_id", "page_no", F.row_number().over(order).alias("seq"))
     counted = counted.filter(F.col("seq") <= max_pages).select("crawl_id", "page_no")
-    pages = pages.join(counted, ["crawl_id", "page_no"], "left_semi")
-    records = page_records(F.col("body"), RECORD)
-    summary = pages.select(
-        "crawl_id",
-        "page_no",
-        F.coalesce(F.size(records), F.lit(0)).alias("n"),
-        F.coalesce(F.size(F.filter(records, lambda r: r["codigo_uf"] == state_code)), F.lit(0)).alias("n_state"),
-        _first_record(F.col("body")).alias("first"),
-    )
+    return pages.join(counted, ["crawl_id", "page_no"], "left_semi")
+
+
+def _walked(summary: DataFrame, by: list[str], max_pages: int, enough: int) -> DataFrame:
+    """The pages that the walk of each crawl keeps, from their summaries; one walk for each value of `by`."""
+    order = Window.partitionBy(*by).orderBy("page_no")
     walk = summary.select(
         "*",
         F.row_number().over(order).alias("seq"),
@@ -121,7 +110,7 @@ def kept_pages(
     walk = walk.withColumn(
         "stop", (F.col("n") == 0) | (F.col("prev_first").isNotNull() & (F.col("first") == F.col("prev_first")))
     )
-    running = Window.partitionBy("crawl_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy(*by).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     walk = walk.select(
         "*",
         F.coalesce(F.max(F.col("stop").cast("int")).over(running), F.lit(0)).alias("stopped_before"),
@@ -129,7 +118,49 @@ def kept_pages(
     )
     return walk.filter(
         ~F.col("stop") & (F.col("stopped_before") == 0) & (F.col("kept_before") < enough)
-    ).select("crawl_id", "page_no")
+    ).select(*by, "page_no")
+
+
+def kept_pages(
+    pages: DataFrame, state_code: int = 35, max_pages: int = MAX_PAGES, enough: int = ENOUGH_RECORDS
+) -> DataFrame:
+    """(crawl_id, page_no) of the pages a crawl walk keeps.
+
+    Within each crawl, in page order and over its first ``max_pages`` pages
+    (later ones are dropped by number, unparsed): stop before a page with no
+    records or whose first record equals the previous page's first record;
+    stop after the page at which the state records kept reach ``enough``.
+    """
+    records = page_records(F.col("body"), RECORD)
+    summary = _first_pages(pages, max_pages).select(
+        "crawl_id",
+        "page_no",
+        F.coalesce(F.size(records), F.lit(0)).alias("n"),
+        F.coalesce(F.size(F.filter(records, lambda r: r["codigo_uf"] == state_code)), F.lit(0)).alias("n_state"),
+        _first_record(F.col("body")).alias("first"),
+    )
+    return _walked(summary, ["crawl_id"], max_pages, enough)
+
+
+def ingest_registries(
+    pages: DataFrame, state_codes: list[int], max_pages: int = MAX_PAGES, enough: int = ENOUGH_RECORDS
+) -> DataFrame:
+    """The records that ``ingest_registry`` gives for each of several states, with their ``codigo_uf``.
+
+    Every page is parsed once for the summaries and once for the records, however many states there are.
+    """
+    known = _first_pages(pages, max_pages)
+    records = known.select("crawl_id", "page_no", F.posexplode_outer(page_records(F.col("body"), RECORD)).alias("pos", "r"))
+    counts = records.groupBy("crawl_id", "page_no", F.col("r.codigo_uf").alias("codigo_uf")).agg(F.count("pos").alias("n_state"))
+    sizes = counts.groupBy("crawl_id", "page_no").agg(
+        F.sum("n_state").alias("n"), F.map_from_entries(F.collect_list(F.when(F.col("codigo_uf").isNotNull(), F.struct("codigo_uf", "n_state")))).alias("by_state")
+    )
+    firsts = known.select("crawl_id", "page_no", _first_record(F.col("body")).alias("first"))
+    summary = firsts.join(sizes, ["crawl_id", "page_no"]).withColumn("codigo_uf", F.explode(F.array(*map(F.lit, state_codes))))
+    summary = summary.withColumn("n_state", F.coalesce(F.try_element_at("by_state", F.col("codigo_uf")), F.lit(0)))
+    keep = _walked(summary, ["crawl_id", "codigo_uf"], max_pages, enough)
+    found = records.withColumn("codigo_uf", F.col("r.codigo_uf")).join(keep, ["crawl_id", "page_no", "codigo_uf"], "left_semi")
+    return found.select("codigo_uf", "crawl_id", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS])
 
 
 def ingest_registry(pages: DataFrame, state_code: int = 35) -> DataFrame:
@@ -141,9 +172,10 @@ def ingest_registry(pages: DataFrame, state_code: int = 35) -> DataFrame:
     return state.select("crawl_id", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS])
 
 
-def facility_registry(bronze_registry: DataFrame) -> DataFrame:
-    """Silver registry: the landed records under the analysis' column names."""
+def facility_registry(bronze_registry: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Silver registry: the landed records under the analysis' column names; `within` columns come along."""
     return bronze_registry.select(
+        *within,
         "crawl_id",
         F.col("codigo_cnes").alias("facility_id"),
         F.col("nome_fantasia").alias("trade_name"),

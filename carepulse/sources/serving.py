@@ -80,9 +80,12 @@ def write_csv(table: DataFrame, name: str, folder: str) -> str:
     municipality, chapter, month or facility, so a single writer task is
     enough for them.
     """
-    columns = column_names(SERVING_SCHEMAS[name])
+    return _write_one_csv(table.select(*column_names(SERVING_SCHEMAS[name])), name, folder)
+
+
+def _write_one_csv(table: DataFrame, name: str, folder: str) -> str:
     # The rows are moved to one task, rather than coalesced, so that the work before keeps its own tasks.
-    ordered = table.select(*columns).repartition(1)
+    ordered = table.repartition(1)
     if name in EXPORT_ORDER:
         ordered = ordered.sortWithinPartitions(*_order(name))
     target = os.path.join(folder, name)
@@ -133,6 +136,38 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str
     return spark.createDataFrame(report, "table_name string, rows bigint, header string")
 
 
+def with_municipality_name(table: DataFrame, directory: DataFrame | None) -> DataFrame:
+    """Any table with `municipality_id` and no `municipality_name` gains the name directly after the code.
+
+    `directory` has municipality_id and name. A code without a name gets NULL, one with two names gives two rows. Other
+    tables, and all tables if there is no directory, stay as they are.
+    """
+    if directory is None or "municipality_id" not in table.columns or "municipality_name" in table.columns:
+        return table
+    names = directory.select("municipality_id", F.col("name").alias("municipality_name"))
+    place = table.columns.index("municipality_id") + 1
+    columns = [f"`{c}`" for c in table.columns]
+    return table.join(names, "municipality_id", "left").select(*columns[:place], "municipality_name", *columns[place:])
+
+
+def export_named_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], directory: DataFrame | None, folder: str
+) -> DataFrame:
+    """Write each table as one headed CSV file for reading by people, municipalities named; report the written files.
+
+    The report has a row per table: table_name, rows, named_rows (NULL for tables without names) and header.
+    """
+    report = []
+    for name, table in tables.items():
+        named = with_municipality_name(table, directory)
+        path = _write_one_csv(named, name, folder)
+        back = spark.read.options(**CSV_FORMAT).option("multiLine", True).schema(named.schema).csv(path)
+        names = F.count("municipality_name") if "municipality_name" in named.columns else F.lit(None)
+        rows, found = back.agg(F.count("*"), names).first()
+        report.append((name, rows, found, ",".join(header_of(spark, path))))
+    return spark.createDataFrame(report, "table_name string, rows bigint, named_rows bigint, header string")
+
+
 def publish_views(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     """Register each exported file as a temporary view under its table name, replacing older ones."""
     report = []

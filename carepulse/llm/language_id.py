@@ -31,8 +31,9 @@ def windows_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     counts = -(-np.diff(bounds) // WINDOW)
     owner = np.repeat(np.arange(len(counts)), counts)
     rows = np.full((len(owner), WINDOW), 0x20, dtype=np.uint8)
-    shift = np.repeat((np.cumsum(counts) - counts) * WINDOW - bounds[:-1], np.diff(bounds))
-    rows.reshape(-1)[np.arange(len(data)) + shift] = data
+    flat, places = rows.reshape(-1), (np.cumsum(counts) - counts) * WINDOW
+    for place, first, end in zip(places.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+        flat[place : place + end - first] = data[first:end]
     return rows, owner
 
 
@@ -100,10 +101,11 @@ def train_network(labelled: DataFrame) -> ByteNetwork | None:
     if not counts:
         return None
     languages = sorted(counts)
-    order = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, 1_000_000 * SAMPLE_DOCUMENTS // counts[k] + 1)])
+    order = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    # The share of a language's documents that gives SAMPLE_DOCUMENTS of them, however many it has.
+    share = F.create_map(*[F.lit(x) for k in languages for x in (k, ((1 << 63) - 1) * SAMPLE_DOCUMENTS // max(counts[k], SAMPLE_DOCUMENTS))])
     place = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARACTERS)).cast("int")
-    chosen = labelled.where(order < share[F.col("lang")]).select("lang", F.col("text").substr(place, F.lit(SAMPLE_CHARACTERS)).alias("text"), order.alias("order"))
+    chosen = labelled.where(order <= share[F.col("lang")]).select("lang", F.col("text").substr(place, F.lit(SAMPLE_CHARACTERS)).alias("text"), order.alias("order"))
     sample = chosen.orderBy("order", "text").limit(2 * SAMPLE_DOCUMENTS * len(languages)).toPandas()
     rows, owner = windows_of(*text_bytes(pa.array(sample["text"], pa.string())))
     labels = np.array([languages.index(x) for x in sample["lang"]])[owner]
@@ -123,7 +125,8 @@ def predicted_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFra
     if network is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    kept = [x for x in docs.columns if x not in ("lang_pred", "score", "has_letter")]
+    kept = [x for x in docs.columns if x not in ("lang_pred", "score")]
+    flag = f"{max(docs.columns, key=len)}_letters"  # longer than any other name, so it clashes with none
     schema = docs.select(*[f"`{x}`" for x in kept]).schema.add("lang_pred", "string").add("score", "double")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,12 +139,12 @@ def predicted_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFra
             for k in range(total.shape[1]):
                 total[:, k] = np.bincount(owner, weights=scores[:, k], minlength=len(batch))
             total /= np.maximum(1, np.bincount(owner, minlength=len(batch)))[:, None]
-            sure = np.asarray(batch.column("has_letter").to_numpy(zero_copy_only=False), dtype=bool)
+            sure = np.asarray(batch.column(flag).to_numpy(zero_copy_only=False), dtype=bool)
             names = np.where(sure, np.array(network.languages, dtype=object)[total.argmax(axis=1)], UNDETERMINED)
             score = pa.array(np.where(sure, np.clip(total.max(axis=1), 0, 1), 0.0))
             yield pa.RecordBatch.from_arrays([*[batch.column(x) for x in kept], pa.array(names, pa.string()), score], names=[*kept, "lang_pred", "score"])
 
-    return docs.select(*[f"`{x}`" for x in kept], letters.alias("has_letter")).mapInArrow(predict, schema)
+    return docs.select(*[f"`{x}`" for x in kept], letters.alias(flag)).mapInArrow(predict, schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

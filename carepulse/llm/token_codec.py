@@ -1,7 +1,7 @@
 """A compressed file format for token ids: static range asymmetric numeral systems over shared frequency tables.
 
 Documents lie in ascending order of doc_id in blocks of about BLOCK_TOKENS ids. A block is a row of its own with
-everything but the frequency table, which all blocks share: its documents and their lengths, interleaved coder states,
+everything but the frequency table, which lies beside the blocks and which all of them share: its documents and their lengths, interleaved coder states,
 the code words, checkpoints from which decoding can start halfway, and a checksum of the ids. Blocks can therefore be
 read in any order and by any number of tasks.
 
@@ -10,6 +10,7 @@ The ids of a block are dealt to lanes in turn. One step codes one id of every la
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from carepulse.llm.storage import stored
 from carepulse.llm.tokens import tokenizer_path, word_encoder
-from carepulse.sources.tables import read_table
+from carepulse.sources.tables import read_table, workspace
 
 BLOCK_TOKENS = 1 << 20
 LANES = 1024
@@ -120,48 +121,64 @@ class BlockDecoder:
         return ids
 
 
-def _tokenized(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
+def _id_type(tokenizer: str, end: int) -> str:
+    """The narrowest number type that holds all ids of a tokenizer."""
+    return "<u2" if max(word_encoder(tokenizer).tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else "<u4"
+
+
+def _tokenized(docs: DataFrame, tokenizer: str, end: int, kind: str) -> DataFrame:
+    """The ids of each document, and for each task a row without ids that counts them."""
+
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, last = word_encoder(tokenizer), end.to_bytes(4, "little")
+        total = np.zeros(0, dtype=np.int64)
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [encoder.encode(x) + last for x in frame["text"]]})
+            ids = [np.frombuffer(encoder.encode(x) + last, dtype="<u4").astype(kind) for x in frame["text"]]
+            own = np.bincount(np.concatenate(ids)) if ids else total
+            total = np.pad(total, (0, max(0, len(own) - len(total))))
+            total[: len(own)] += own
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [x.tobytes() for x in ids], "counts": None})
+        yield pd.DataFrame({"doc_id": pd.array([None], dtype="Int64"), "ids": None, "counts": [total.tobytes()]})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null").mapInPandas(encode, "doc_id long, ids binary")
+    known = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    return known.mapInPandas(encode, "doc_id long, ids binary, counts binary")
 
 
-def _frequencies(tokens: DataFrame) -> FrequencyTable:
+def _frequencies(counts: DataFrame) -> FrequencyTable:
     """Counts of all ids of the corpus; the driver gets one row per id of the vocabulary."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, dtype=np.int64)
+    def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            own = np.bincount(np.frombuffer(b"".join(frame["ids"]), dtype="<u4"))
-            total = np.pad(total, (0, max(0, len(own) - len(total))))
-            total[: len(own)] += own
-        yield pd.DataFrame({"id": np.flatnonzero(total), "count": total[total > 0]})
+            for row in frame["counts"]:
+                own = np.frombuffer(row, dtype=np.int64)
+                yield pd.DataFrame({"id": np.flatnonzero(own), "count": own[own > 0]})
 
-    found = tokens.select("ids").mapInPandas(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
+    found = counts.mapInPandas(listed, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
     return FrequencyTable.of_counts(found["id"].to_numpy(dtype=np.int64), found["count"].to_numpy(dtype=np.int64))
 
 
-def write_token_blocks(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> tuple[DataFrame, FrequencyTable]:
-    """Encode all documents of (doc_id, text) and write their ids as blocks in ascending order of doc_id.
+def write_token_file(docs: DataFrame, tokenizer: str, path: str, end: int = END_OF_DOCUMENT) -> None:
+    """Encode all documents of (doc_id, text) and write their ids in ascending order of doc_id.
 
-    Every document ends with the id `end`; a null or empty text is that id alone. Rows without doc_id have no place in
-    the order and are left out; repeated rows are all kept, next to each other.
+    The folder then holds `frequencies`, the table that all blocks share, and `blocks`: all that is needed to read the
+    ids again. Every document ends with the id `end`; a null or empty text is that id alone. Rows without doc_id have no
+    place in the order and are left out; repeated rows are all kept, next to each other.
     """
-    tokens = stored(_tokenized(docs, tokenizer, end), "token-ids")
-    table = _frequencies(tokens)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    spark, kind = docs.sparkSession, _id_type(tokenizer, end)
+    tokens = stored(_tokenized(docs, tokenizer, end, kind), "token-ids")
+    table = _frequencies(tokens.select("counts").where("counts is not null"))
+    shares = pd.DataFrame({"id": table.ids.astype(np.int64), "share": table.shares.astype(np.int64)})
+    spark.createDataFrame(shares, "id long, share long").write.parquet(f"{path}/frequencies")
+    shared = spark.sparkContext.broadcast(table)
 
     def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, first = 0, 0
+        number, first, width = 0, 0, np.dtype(kind).itemsize
         doc_ids, parts, held = [], [], 0
 
         def block() -> pd.DataFrame:
             nonlocal number, first, doc_ids, parts, held
-            row = {"shard": shard, "block": number, "first_token": first, "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in parts]}
-            row |= encode_block(np.frombuffer(b"".join(parts), dtype="<u4"), shared.value)
+            row = {"shard": shard, "block": number, "first_token": first, "doc_ids": doc_ids, "lengths": [len(x) // width for x in parts]}
+            row |= encode_block(np.frombuffer(b"".join(parts), dtype=kind).astype(np.uint32), shared.value)
             number, first = number + 1, first + held
             doc_ids, parts, held = [], [], 0
             return pd.DataFrame([row])
@@ -170,22 +187,25 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUME
             for shard, doc_id, ids in zip(frame["shard"], frame["doc_id"], frame["ids"]):
                 doc_ids.append(doc_id)
                 parts.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // width
                 if held >= BLOCK_TOKENS:
                     yield block()
         if parts:
             yield block()
 
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered = tokens.select("doc_id", "ids").where("ids is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     ordered = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
-    return stored(ordered.mapInPandas(blocks, BLOCK_COLUMNS), "token-blocks"), table
+    ordered.mapInPandas(blocks, BLOCK_COLUMNS).write.option("compression", "zstd").parquet(f"{path}/blocks")
 
 
-def read_token_blocks(blocks: DataFrame, table: FrequencyTable) -> DataFrame:
-    """Each document of the blocks: doc_id, start (ids before it in the whole file), n_tokens, and its decoded ids."""
+def read_token_file(spark: SparkSession, path: str) -> DataFrame:
+    """Each document of a written file: doc_id, start (ids before it in the whole file), n_tokens, and its decoded ids."""
+    blocks = spark.read.schema(BLOCK_COLUMNS).parquet(f"{path}/blocks")
+    shares = spark.read.schema("id long, share long").parquet(f"{path}/frequencies").toPandas().sort_values("id")
+    table = FrequencyTable(shares["id"].to_numpy(dtype=np.uint32), shares["share"].to_numpy(dtype=np.uint64))
     sizes = {x["shard"]: x["size"] for x in blocks.groupBy("shard").agg(F.sum("n_ids").alias("size")).collect()}
     before = dict(zip(sorted(sizes), np.cumsum([0, *(sizes[k] for k in sorted(sizes))]).tolist()))
-    shared = blocks.sparkSession.sparkContext.broadcast((table, before))
+    shared = spark.sparkContext.broadcast((table, before))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, before = shared.value
@@ -204,5 +224,6 @@ def read_token_blocks(blocks: DataFrame, table: FrequencyTable) -> DataFrame:
 
 def document_token_file(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table written as token blocks and read back: place, length and checksum of each document."""
-    blocks, table = write_token_blocks(read_table(spark, folder, "documents"), tokenizer_path())
-    return read_token_blocks(blocks, table).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    path = f"{workspace(spark).rstrip('/')}/token-file-{uuid.uuid4().hex}"
+    write_token_file(read_table(spark, folder, "documents"), tokenizer_path(), path)
+    return read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -46,16 +46,31 @@ def _ruled(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     return pages.withColumns({"rule": rule, "ruled": verdict})
 
 
+def _resolved(path: Column) -> Column:
+    """A path without its `.` and `..` parts, each `..` taking back the part before it."""
+
+    def add(done: Column, part: Column) -> Column:
+        back = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", back).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    folder = F.when(path.rlike(r"/\.\.?\z"), F.concat(path, F.lit("/"))).otherwise(path)
+    parts = F.aggregate(F.split(folder, "/"), F.array().cast("array<string>"), add)
+    return F.when(path.rlike(r"/\.\.?(/|\z)"), F.array_join(parts, "/")).otherwise(path)
+
+
 def _address(url: Column) -> Column:
-    """An address without the parts that don't choose a page."""
+    """One form for all spellings of an address: scheme and host in lower case, path resolved, nothing that doesn't choose a page."""
     plain = F.regexp_replace(F.regexp_replace(url, FRAGMENT, ""), CAMPAIGN, "")
-    return F.regexp_replace(plain, "[?&]$", "")
+    plain = F.regexp_replace(plain, "[?&]$", "")
+    origin, path, query = (F.regexp_extract(plain, r"(?s)^([^:/?#]*://[^/?#]*)([^?]*)(.*)", k) for k in (1, 2, 3))
+    return F.when(origin == "", plain).otherwise(F.concat(F.lower(origin), _resolved(path), query))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Links (a, b) between codes of equivalent addresses, from canonical links and redirects in the pages' HTML."""
     found = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REDIRECT, 1))
     links = pages.where("url is not null").select("url", F.explode(found).alias("target")).where("target <> ''")
+    links = links.withColumn("target", F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&"))
     root = F.regexp_extract("url", r"^([^:/?#]*://[^/?#]*)", 1)
     scheme = F.regexp_extract("url", r"^([^:/?#]*:)//", 1)
     folder = F.regexp_extract(F.regexp_replace("url", "[?#].*$", ""), r"^([^:/?#]*://[^/]*(?:/.*)?)/[^/]*$", 1)

@@ -29,6 +29,8 @@ WINDOW = 13
 PHRASE = 5
 #: Size of the filter of shared anchors, as a power of two of bits. A fuller filter lets more through, loses nothing.
 FILTER_BITS = 27
+#: Words of 64 bits in a piece of a filter, as a power of two.
+PIECE_BITS = 12
 #: An anchor with more windows than this is crowded: its windows are dealt one by one, not all to the same task.
 CROWD = 10_000
 #: Words that a task looks at together, and more only to complete an anchor that isn't crowded. Each different one gets a
@@ -78,10 +80,21 @@ def _anchor_filters(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
     shared, crowded = F.col("low") < F.col("high"), F.col("windows") > CROWD
     bits = anchors.where(shared | crowded).groupBy(F.shiftright(place, 6).alias("word"))
-    found = bits.agg(*[F.bit_or(F.when(x, bit).otherwise(F.lit(0))).alias(name) for x, name in ((shared, "shared"), (crowded, "crowded"))]).toPandas()
-    filters = np.zeros((2, 1 << (FILTER_BITS - 6)), dtype=np.int64)
-    filters[:, found["word"].to_numpy(dtype=np.int64)] = found[["shared", "crowded"]].to_numpy(dtype=np.int64).T
-    return filters[0].view(np.uint64), filters[1].view(np.uint64)
+    bits = bits.agg(*[F.bit_or(F.when(x, bit).otherwise(F.lit(0))).alias(name) for x, name in ((shared, "shared"), (crowded, "crowded"))])
+    # The driver gets a few hundred pieces of the filters, always of the same size in all.
+    pieces = bits.groupBy(F.shiftright("word", PIECE_BITS).alias("piece")).applyInPandas(_piece, "piece long, shared binary, crowded binary")
+    filters = np.zeros((2, 1 << (FILTER_BITS - 6 - PIECE_BITS), 1 << PIECE_BITS), dtype=np.uint64)
+    for row in pieces.collect():
+        for own, piece in zip(filters, row[1:]):
+            own[row[0]] = np.frombuffer(piece, dtype=np.uint64)
+    return filters[0].reshape(-1), filters[1].reshape(-1)
+
+
+def _piece(key: tuple, words: pd.DataFrame) -> pd.DataFrame:
+    """A stretch of both filters as bytes, from the words of it that aren't 0."""
+    found = np.zeros((2, 1 << PIECE_BITS), dtype=np.int64)
+    found[:, words["word"].to_numpy(dtype=np.int64) % (1 << PIECE_BITS)] = words[["shared", "crowded"]].to_numpy(dtype=np.int64).T
+    return pd.DataFrame({"piece": [key[0]], "shared": [found[0].tobytes()], "crowded": [found[1].tobytes()]})
 
 
 def _marked(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -183,11 +196,11 @@ def _located(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["doc_id", "text_code", "start", "end"])
 
 
-def _shortened(kept: list[str]):
+def _shortened(kept: list[str], marks: list[str]):
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, texts = [], [], []
-            for text, starts, ends in zip(batch.column("text").cast(pa.binary()), batch.column("starts"), batch.column("ends")):
+            for text, starts, ends in zip(batch.column("text").cast(pa.binary()), *map(batch.column, marks)):
                 words = (text.as_py() or b"").split()
                 counts.append(len(words))
                 gone = 0
@@ -214,8 +227,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     document, rows without doc_id and texts of fewer than 13 words stay; rows that repeat a doc_id don't count as
     different documents. A null text has no words.
     """
-    named = docs.select("*", F.xxhash64("text").alias("text_code"))
-    known = named.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text_code", F.col("text").cast("string"))
+    own = max(docs.columns, key=len)  # names that start with the longest one clash with none
+    named = docs.withColumn(f"{own}_code", F.xxhash64("text"))
+    known = named.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col(f"`{own}_code`").alias("text_code"), F.col("text").cast("string"))
     filters = docs.sparkSession.sparkContext.broadcast(_anchor_filters(known))
     stretches = known.mapInArrow(_candidates(filters, False), "anchor long, doc_id long, text_code long, start int, words binary")
     dealt = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
@@ -223,11 +237,13 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     if filters.value[1].any():
         found = found.union(_repeats_in_crowds(known, filters))
     found = found.groupBy("doc_id", "text_code").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    found = found.select("doc_id", "text_code", F.col("gone.start").alias("starts"), F.col("gone.end").alias("ends"))
-    kept = [x for x in docs.columns if x not in ("n_words", "n_removed", "kept_text", "starts", "ends", "text_code")]
-    joined = named.join(found, ["doc_id", "text_code"], "left").select(*[named[f"`{x}`"] for x in kept], "starts", "ends")
+    marks = [f"{own}_starts", f"{own}_ends"]
+    found = found.select("doc_id", "text_code", F.col("gone.start").alias(marks[0]), F.col("gone.end").alias(marks[1]))
+    kept = [x for x in docs.columns if x not in ("n_words", "n_removed", "kept_text")]
+    same = (named["doc_id"] == found["doc_id"]) & (named[f"`{own}_code`"] == found["text_code"])
+    joined = named.join(found, same, "left").select(*[named[f"`{x}`"] for x in kept], *[found[f"`{x}`"] for x in marks])
     schema = docs.select(*[f"`{x}`" for x in kept]).schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return joined.mapInArrow(_shortened(kept), schema)
+    return joined.mapInArrow(_shortened(kept, marks), schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,10 +91,14 @@ def largest_chapters(summary: DataFrame, n: int) -> DataFrame:
     return top_n(summary, [desc_nulls_last("admissions"), asc("chapter")], n, ["chapter"], name="chapter_rank")
 
 
-def chapter_concentration(summary: DataFrame, by_municipality: DataFrame, n: int = 8) -> DataFrame:
-    """The n municipalities with the most admissions of the largest chapter."""
-    first = largest_chapters(summary, 1).select("chapter")
-    cells = by_municipality.join(first, "chapter")
+def chapter_concentration(
+    summary: DataFrame, by_municipality: DataFrame, n: int = 8, chapter: str | None = None
+) -> DataFrame:
+    """The n municipalities with the most admissions of a chapter, by default the largest one."""
+    if chapter is None:
+        cells = by_municipality.join(largest_chapters(summary, 1).select("chapter"), "chapter")
+    else:
+        cells = by_municipality.filter(F.col("chapter") == chapter)
     return top_n(
         cells,
         [desc_nulls_last("admissions"), asc("municipality_id")],

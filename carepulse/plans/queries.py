@@ -298,10 +298,12 @@ def longest_stay_municipalities(spark: SparkSession, root: str, scope: Scope = D
     return reports.longest_stay_municipalities(Layers(spark, root, scope, keep_cells=True).indicator)
 
 
-def chapter_concentration(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The eight municipalities with the most admissions of the largest chapter."""
+def chapter_concentration(
+    spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE, chapter: str | None = None
+) -> DataFrame:
+    """The eight municipalities with the most admissions of a chapter, by default the largest one."""
     layers = Layers(spark, root, scope, keep_cells=True)
-    return reports.chapter_concentration(layers.chapter_summary, layers.by_municipality)
+    return reports.chapter_concentration(layers.chapter_summary, layers.by_municipality, chapter=chapter)
 
 
 def top_per_capita(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -100,11 +100,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared folder and read it back.
 
     Later steps then start from the files: the plan is cut, nothing is computed twice, and the loss of an executor
-    costs only the tasks that were running on it.
+    costs only the tasks that were running on it. The table is dropped when the application ends.
     """
     spark = df.sparkSession
     path = f"{workspace(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -24,6 +24,10 @@ from carepulse.operators.bronze import DEFAULT_SCOPE, Scope
 from carepulse.sources.tables import ADMISSION_COLUMNS, align_columns
 
 
+#: Files taken up by one micro-batch; a backlog of years of monthly files is a few batches.
+FILES_PER_BATCH = 1000
+
+
 def _arrivals(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """The landing folder as a stream of files, with the landed files' schema."""
     schema = spark.read.parquet(landing).schema
@@ -36,7 +40,7 @@ def stream_bronze(
     bronze_path: str,
     checkpoint: str,
     scope: Scope = DEFAULT_SCOPE,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append the scoped rows of every file landed so far to the bronze table; return the table."""
     stream = _arrivals(spark, landing, files_per_batch)
@@ -58,7 +62,7 @@ def stream_chapter_month_counts(
     counts_path: str,
     checkpoint: str,
     scope: Scope = DEFAULT_SCOPE,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Maintain admissions per chapter and competence month over every file landed so far."""
     stream = _arrivals(spark, landing, files_per_batch)

@@ -19,8 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.storage import stored
-from carepulse.sources.tables import workspace
+from carepulse.sources.tables import stored, workspace
 
 #: Components are multiplied by this and rounded down.
 SCALE = 256

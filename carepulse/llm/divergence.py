@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.words import text_bytes
+from carepulse.llm.words import pieces, text_bytes
 from carepulse.sources.tables import read_table, stored
 
 #: A term counts in a language if at least this many of its documents have it.
@@ -30,8 +30,8 @@ LISTED = 50
 PRIOR = 5
 #: Shares are whole billionths.
 UNIT = 1_000_000_000
-#: Bytes of text worked on at a time; a longer text is worked on alone.
-PIECE_BYTES = 1 << 25
+#: Bytes of text counted at a time. Larger pieces give fewer rows to add up, but need more memory.
+PIECE_BYTES = 1 << 24
 #: Shares compared at a time.
 BLOCK_SHARES = 200_000
 
@@ -52,10 +52,12 @@ def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     begins[1:] &= ~inside[:-1]
     firsts = cuts[:-1][np.diff(cuts) > 0]
     begins[firsts] = inside[firsts]  # a term never runs on into the next text
+    closes = inside.copy()
+    closes[:-1] &= ~inside[1:] | begins[1:]
     starts = np.flatnonzero(begins)
     letters = _LOWERED[data[inside]]
-    sizes = np.add.reduceat(inside, starts, dtype=np.int64) if len(starts) else np.zeros(0, dtype=np.int64)
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    offsets = np.zeros(len(starts) + 1, dtype=np.int64)
+    np.cumsum(np.flatnonzero(closes) + 1 - starts, out=offsets[1:])
     found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
     return found.dictionary_encode(), np.searchsorted(cuts, starts, side="right") - 1
 
@@ -104,21 +106,14 @@ def _counted(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*named, term.cast(pa.binary()), *map(column, columns)], ["lang", "source", "term", *_COUNTS])
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
-        first = 0
-        while first < len(batch):
-            done = ends[first - 1] if first else 0
-            upto = max(first + 1, int(np.searchsorted(ends, done + PIECE_BYTES, side="right")))
-            yield _counted(batch.slice(first, upto - first))
-            first = upto
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_counted, pieces(batches, PIECE_BYTES))
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """Partial counts of the terms of (text, lang, source), to be added up; see `_counted` for the columns."""
     texts = docs.select(*[F.coalesce(F.col(x).cast("string"), F.lit("")).alias(x) for x in ("text", "lang", "source")])
-    return texts.mapInArrow(_pieces, _TERM_COLUMNS)
+    return texts.mapInArrow(_counts, _TERM_COLUMNS)
 
 
 def _prefix(length: int) -> Column:

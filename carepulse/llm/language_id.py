@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.words import text_bytes
+from carepulse.llm.words import pieces, text_bytes
 from carepulse.sources.tables import read_table
 
 WINDOW = 256
@@ -132,7 +132,7 @@ def predicted_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFra
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         tables = network.tables()
-        for batch in batches:
+        for batch in pieces(batches):
             rows, owner = windows_of(*text_bytes(batch.column("text")))
             scores = network.scores(rows, tables)
             total = np.zeros((len(batch), len(network.languages)))

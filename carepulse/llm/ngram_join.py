@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.llm.components import connected_components
-from carepulse.llm.words import find_words, ngram_codes, word_codes
+from carepulse.llm.words import find_words, ngram_codes, pieces, word_codes
 from carepulse.sources.tables import read_table, stored
 
 #: Counters of n-gram frequencies. They only decide the order, never which n-grams count.
@@ -51,7 +51,7 @@ def _set_code(grams: np.ndarray) -> int:
 def _signatures(n: int):
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, dtype=np.uint32)
-        for batch in batches:
+        for batch in pieces(batches):
             sizes, codes, spreads, grams = [], [], [], [np.zeros(0, dtype=np.uint64)]
             for own in _ngram_sets(batch.column("text"), n):
                 sizes.append(len(own))
@@ -107,7 +107,7 @@ def _ranked(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 def _prefixes(n: int, percent: int, levels):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             heads, codes, sizes = [np.zeros(0, dtype=np.uint64)], [], []
             for own in _ngram_sets(batch.column("text"), n):
                 if len(own):
@@ -128,7 +128,7 @@ def _prefixes(n: int, percent: int, levels):
 
 def _gram_lists(n: int):
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sets = list(_ngram_sets(batch.column("text"), n))
             grams = pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(map(_set_code, sets), pa.int64()), grams], ["code", "grams"])

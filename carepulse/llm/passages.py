@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.words import find_words, ngram_codes, word_codes
+from carepulse.llm.words import find_words, ngram_codes, pieces, word_codes
 from carepulse.sources.tables import read_table, stored
 
 WINDOW = 13
@@ -65,7 +65,7 @@ def _stretches(texts: pa.Array) -> tuple:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         _, anchors, owner, firsts, ends = _stretches(batch.column("text"))
         columns = [pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array(ends - firsts)]
         yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "windows"])
@@ -106,7 +106,7 @@ def _candidates(filters, crowded: bool):
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared, crowds = filters.value
-        for batch in batches:
+        for batch in pieces(batches):
             words, anchors, owner, firsts, ends = _stretches(batch.column("text"))
             kept = _marked(shared, anchors) & (_marked(crowds, anchors) == crowded)
             anchors, owner, firsts, ends = anchors[kept], owner[kept], firsts[kept], ends[kept]

@@ -7,6 +7,7 @@ n-grams share a fingerprint with a probability of about 2**-64 a pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,9 @@ import pyarrow.compute as pc
 #: Bytes hashed at a time; keeps the work arrays at a few dozen MB however long a text is.
 CHUNK_BYTES = 1 << 20
 
+#: Text of a batch worked on at a time; a longer text is worked on alone.
+PIECE_BYTES = 1 << 23
+
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _RANDOM = np.random.default_rng(20240229)
@@ -43,6 +47,18 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(32))
 
 
+def pieces(batches: Iterable[pa.RecordBatch], most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most `most` bytes of `text`, so that work arrays stay small however long texts are."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+        first = 0
+        while first < len(batch):
+            done = ends[first - 1] if first else 0
+            upto = max(first + 1, int(np.searchsorted(ends, done + most, side="right")))
+            yield batch.slice(first, upto - first)
+            first = upto
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and where each text begins; a null text is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

@@ -63,7 +63,7 @@ def test_short_pieces_give_the_same_counts(spark, monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array([x[k] or "" for x in rows]) for k in (1, 2, 3)], ["text", "lang", "source"])
     monkeypatch.setattr(divergence, "PIECE_BYTES", 100)
     found = Counter()
-    for piece in divergence._pieces(iter([batch])):
+    for piece in divergence._counts(iter([batch])):
         for row in piece.to_pylist():
             if row["term"] is not None:
                 found[row["lang"], row["source"], row["term"].decode()] += row["uses"]

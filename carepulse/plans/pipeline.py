@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.operators import bronze, gold, models, reports, silver
+from carepulse.operators import areas, bronze, gold, history, models, reports, silver
 from carepulse.operators.bronze import ALL_TIME, DEFAULT_SCOPE, Scope
 from carepulse.plans.layers import Layers, read_optional
 from carepulse.sources import monthly, registry, serving, sheets
@@ -285,6 +285,42 @@ def export_named_tables(spark: SparkSession, root: str, scope: Scope = DEFAULT_S
     return serving.export_named_tables(spark, tables, directory, job_folder(spark, root, "named", scope))
 
 
+def build_service_areas(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Write the service area of every municipality and the report on the areas; return the report."""
+    layers = Layers(spark, root, scope)
+    out = job_folder(spark, root, "areas", scope)
+    flow = write_table(areas.treatment_flow(layers.admissions), out, "treatment_flow")
+    placed = write_table(areas.municipality_areas(flow), out, "municipality_areas")
+    return write_table(areas.service_areas(flow, placed, layers.capacity, layers.bridge), out, "service_areas")
+
+
+def _complete_loads(spark: SparkSession, out: str) -> list[int]:
+    """Numbers of the history tables under ``out`` that were written to their end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(out, "registry_history-*", "_SUCCESS"))
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(int(f.getPath().getParent().getName().rpartition("-")[2]) for f in found or [])
+
+
+def load_registry_history(spark: SparkSession, pages: DataFrame, out: str) -> DataFrame:
+    """Work landed registry pages into the history under ``out``, which the first load creates.
+
+    A newer crawl extends the history; loading a crawl again changes nothing. Every load writes a table of its own,
+    numbered upwards, and the last complete one counts: an interrupted load leaves the history as it was.
+    """
+    records, loads = history.dated_records(pages), _complete_loads(spark, out)
+    if loads:
+        versions = history.extended_versions(read_layer(spark, out, f"registry_history-{loads[-1]}"), records)
+    else:
+        versions = history.registry_versions(records)
+    return write_table(versions, out, f"registry_history-{loads[-1] + 1 if loads else 1}")
+
+
+def build_registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history of the registry from all landed pages and return it."""
+    pages = read_table(spark, root, "registry_pages")
+    return load_registry_history(spark, pages, run_folder(spark, "registry-history")).select(*history.HISTORY_COLUMNS)
+
+
 def land_monthly_files(spark: SparkSession, folder: str, out: str, scope: Scope = ALL_TIME) -> DataFrame:
     """Land monthly admission files, however each stores its columns, as one typed table written by overwrite.
 

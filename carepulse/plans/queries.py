@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import bronze, coverage, demand, flows, models, occupancy, relief, reports, silver, stats
+from carepulse.operators import areas, bronze, coverage, demand, flows, history, models, occupancy, relief, reports, silver, stats
 from carepulse.operators.bronze import ALL_TIME, DEFAULT_SCOPE, YEAR_SCOPE, Scope
 from carepulse.plans.layers import Layers
 from carepulse.sources import registry, sheets
@@ -57,6 +57,12 @@ def facility_registry(spark: SparkSession, root: str) -> DataFrame:
     return registry.facility_registry(ingest_registry(spark, root))
 
 
+def registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each facility's registry entry over all crawls."""
+    records = history.dated_records(read_table(spark, root, "registry_pages"))
+    return history.registry_versions(records).select(*history.HISTORY_COLUMNS)
+
+
 def registry_capacity_match(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Facilities of the bed snapshots matched to the registry, with the share of beds that have inpatient care or surgery."""
     return coverage.registry_capacity_match(Layers(spark, root, scope).capacity, facility_registry(spark, root))
@@ -204,6 +210,13 @@ def municipality_inflow(spark: SparkSession, root: str, scope: Scope = DEFAULT_S
     return flows.municipality_inflow(flows.residence_flow(Layers(spark, root, scope).admissions))
 
 
+def service_areas(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Municipalities grouped by where their residents are treated, with each area's demand and beds."""
+    layers = Layers(spark, root, scope)
+    flow = stored(areas.treatment_flow(layers.admissions), "treatment-flow")
+    return areas.service_areas(flow, stored(areas.municipality_areas(flow), "municipality-areas"), layers.capacity, layers.bridge)
+
+
 def stay_date_consistency(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per landed file, valid admissions whose stay disagrees with their dates."""
     layers = Layers(spark, root, scope)

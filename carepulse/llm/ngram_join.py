@@ -28,7 +28,7 @@ LEADS = 3
 #: Up to so many document ids, 8 MB, are sent to every executor.
 BROADCAST_IDS = 1_000_000
 
-SIGNATURES = "doc_id long, n_shingles long, set_code long, spread array<int>, chunk int, counts binary"
+SIGNATURES = "doc_id long, text_code long, n_shingles long, set_code long, spread array<int>, chunk int, counts binary"
 
 
 def _ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -63,17 +63,17 @@ def _signatures(n: int):
             nothing = pa.nulls(len(sizes))
             spread = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(spreads or [[]]).astype(np.int32)), RANGES)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()),
+                [batch.column("doc_id"), batch.column("text_code"), pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()),
                  spread.cast(pa.list_(pa.int32())), nothing.cast(pa.int32()), nothing.cast(pa.binary())],
-                ["doc_id", "n_shingles", "set_code", "spread", "chunk", "counts"],
+                ["doc_id", "text_code", "n_shingles", "set_code", "spread", "chunk", "counts"],
             )
         if seen.any():
             chunks = COUNTERS // COUNTER_CHUNK
             nothing = pa.nulls(chunks)
             yield pa.RecordBatch.from_arrays(
-                [nothing.cast(pa.int64())] * 3 + [nothing.cast(pa.list_(pa.int32())), pa.array(range(chunks), pa.int32()),
+                [nothing.cast(pa.int64())] * 4 + [nothing.cast(pa.list_(pa.int32())), pa.array(range(chunks), pa.int32()),
                  pa.array([x.tobytes() for x in seen.reshape(chunks, -1)], pa.binary())],
-                ["doc_id", "n_shingles", "set_code", "spread", "chunk", "counts"],
+                ["doc_id", "text_code", "n_shingles", "set_code", "spread", "chunk", "counts"],
             )
 
     return signatures
@@ -118,22 +118,29 @@ def _prefixes(n: int, percent: int, levels):
             lengths = [len(x) for x in heads[1:]]
             places = np.concatenate([np.arange(x) for x in lengths] or [[]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat(np.array(codes, np.int64), lengths)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), lengths)), pa.array(places.astype(np.int32))],
-                ["gram", "code", "size", "place"],
+                [pa.array(np.concatenate(heads).view(np.int64)), pa.array(places.astype(np.int32)),
+                 pa.array(np.repeat(np.array(sizes, np.int32), lengths)), pa.array(np.repeat(np.array(codes, np.int64), lengths))],
+                ["gram", "place", "size", "code"],
             )
 
     return prefixes
 
 
-def _gram_lists(n: int):
-    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            sets = list(_ngram_sets(batch.column("text"), n))
-            grams = pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(map(_set_code, sets), pa.int64()), grams], ["code", "grams"])
+def _similar(n: int, percent: int):
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, texts=("text_a", "text_b")):
+            sides = []
+            for name in ("text_a", "text_b"):
+                texts = batch.column(name).dictionary_encode()  # a text is often in many pairs
+                sets = list(_ngram_sets(texts.dictionary, n))
+                sides.append([sets[k] for k in texts.indices.to_pylist()])
+            linked = []
+            for one, other in zip(*sides):
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(common * (100 + percent) >= (len(one) + len(other)) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return lists
+    return similar
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -145,26 +152,32 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.where(f"{100 + percent} * {shared} >= {percent} * (size_a + size_b)").select("a", "b", "size_a", "size_b")
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Texts of some documents; a list of ids that is known to be short goes to the texts instead of moving them."""
-    ids = stored(ids.distinct(), "ngram-wanted")
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(code, text) of some nodes; a list that is known to be short goes to the texts instead of moving them."""
+    wanted = stored(wanted.select("code", "doc_id", "text_code"), "ngram-wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    return docs.join(wanted, ["doc_id", "text_code"]).select("code", "text").dropDuplicates(["code"])
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+    """The pairs whose whole sets are similar enough. Texts are moved, not their sets, which are several times larger."""
     wanted = pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct().join(nodes, "code")
-    sets = _texts_of(docs, wanted.select("doc_id")).select("text")
-    sets = sets.mapInArrow(_gram_lists(n), "code long, grams array<long>").dropDuplicates(["code"])
-    joined = pairs.join(sets.select(F.col("code").alias("b"), F.col("grams").alias("grams_b")), "b")
-    joined = joined.join(sets.select(F.col("code").alias("a"), F.col("grams").alias("grams_a")), "a")
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    return joined.where(common * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
+    texts = _texts_of(docs, wanted)
+    joined = pairs.select("a", "b").join(texts.select(F.col("code").alias("b"), F.col("text").alias("text_b")), "b")
+    joined = joined.join(texts.select(F.col("code").alias("a"), F.col("text").alias("text_a")), "a")
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(_similar(n, percent), "a long, b long")
+
+
+def _nodes(rows: DataFrame) -> DataFrame:
+    """One row per distinct set, with one of the documents that have it."""
+    first = F.min(F.struct("doc_id", "text_code")).alias("first")
+    nodes = rows.groupBy(F.col("set_code").alias("code")).agg(first, F.first("spread").alias("spread"))
+    return stored(nodes.select("code", "first.*", "spread"), "ngram-nodes")
 
 
 def _meetings(docs: DataFrame, n: int, percent: int, levels) -> DataFrame:
     """The prefix n-grams that at least two different sets have, with each of those sets."""
-    kinds = "gram long, code long, size int, place int"
+    kinds = "gram long, place int, size int, code long"  # what a document's rows share stands together and packs well
     heads = docs.select("text").mapInArrow(_prefixes(n, percent, levels), kinds)
     gram = Window.partitionBy("gram")
     heads = heads.withColumns({"low": F.min("code").over(gram), "high": F.max("code").over(gram)}).where("low <> high")
@@ -221,13 +234,11 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> Dat
     compared with each other. So no link between components is missed, and no pair is compared twice. Links within a
     component are not all looked for; `near_duplicate_links` lists them.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_code", F.xxhash64("text"))
     signed = stored(docs.mapInArrow(_signatures(n), SIGNATURES), "ngram-signatures")
     levels = docs.sparkSession.sparkContext.broadcast(_summed_counters(signed))
-    rows = signed.where("chunk is null").select("doc_id", "n_shingles", "set_code", "spread")
-    full = rows.where("n_shingles > 0 and doc_id is not null")
-    nodes = full.groupBy(F.col("set_code").alias("code")).agg(F.min("doc_id").alias("doc_id"), F.first("spread").alias("spread"))
-    nodes = stored(nodes, "ngram-nodes")
+    rows = signed.where("chunk is null").select("doc_id", "n_shingles", "set_code")
+    nodes = _nodes(signed.where("n_shingles > 0 and doc_id is not null"))
     known = docs.where("doc_id is not null")
 
     meetings = stored(_meetings(known, n, percent, levels), "ngram-meetings")
@@ -253,10 +264,10 @@ def near_duplicate_links(docs: DataFrame, n: int = 5, percent: int = 75) -> Data
     all are compared, so time and result grow with the square of the number of different sets in a group.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.withColumn("text_code", F.xxhash64("text"))
     signed = stored(docs.mapInArrow(_signatures(n), SIGNATURES), "ngram-signatures")
     levels = docs.sparkSession.sparkContext.broadcast(_summed_counters(signed))
-    nodes = signed.where("n_shingles > 0").groupBy(F.col("set_code").alias("code")).agg(F.min("doc_id").alias("doc_id"), F.first("spread").alias("spread"))
-    nodes = stored(nodes, "ngram-nodes")
+    nodes = _nodes(signed.where("n_shingles > 0"))
     members = stored(_meetings(docs, n, percent, levels), "ngram-meetings").select("gram", F.struct("code", "size", "left").alias("own"))
     met = members.join(members.withColumnRenamed("own", "other"), "gram").where("own.code < other.code")
     links = _verified(stored(_plausible(_pairs(met, percent), nodes, percent), "ngram-pairs"), docs, nodes, n, percent)

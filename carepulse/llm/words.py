@@ -47,10 +47,10 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(32))
 
 
-def pieces(batches: Iterable[pa.RecordBatch], most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most `most` bytes of `text`, so that work arrays stay small however long texts are."""
+def pieces(batches: Iterable[pa.RecordBatch], most: int = PIECE_BYTES, texts: tuple[str, ...] = ("text",)) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most `most` bytes of text, so that work arrays stay small however long texts are."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+        ends = np.cumsum(sum(pc.fill_null(pc.binary_length(batch.column(x)), 0).to_numpy().astype(np.int64) for x in texts))
         first = 0
         while first < len(batch):
             done = ends[first - 1] if first else 0

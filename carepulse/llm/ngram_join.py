@@ -28,7 +28,7 @@ LEADS = 3
 #: Up to so many document ids, 8 MB, are sent to every executor.
 BROADCAST_IDS = 1_000_000
 
-SIGNATURES = "doc_id long, text_code long, n_shingles long, set_code long, spread array<int>, chunk int, counts binary"
+SIGNATURES = "doc_id long, text_code long, n_shingles long, set_code long, spread array<int>, parity binary, chunk int, counts binary"
 
 
 def _ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -48,15 +48,33 @@ def _set_code(grams: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce((grams ^ (grams >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)).astype(np.int64))
 
 
+def _parity(grams: np.ndarray) -> bytes:
+    """For each of at least two places per n-gram, a bit that tells whether an odd number of n-grams falls there.
+
+    Places where two sets differ in it bound the number of n-grams that only one of them has.
+    """
+    places = 1 << max(6, (2 * len(grams) - 1).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1, bitorder="little").tobytes()
+
+
+def _differing(one: bytes, other: bytes) -> int:
+    """Places where two sets differ in their parity; the longer one is folded to the length of the shorter."""
+    a, b = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _signatures(n: int):
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in pieces(batches):
-            sizes, codes, spreads, grams = [], [], [], [np.zeros(0, dtype=np.uint64)]
+            sizes, codes, spreads, parities, grams = [], [], [], [], [np.zeros(0, dtype=np.uint64)]
             for own in _ngram_sets(batch.column("text"), n):
                 sizes.append(len(own))
                 codes.append(_set_code(own))
                 spreads.append(np.bincount((own & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES))
+                parities.append(_parity(own))
                 grams.append(own)
             places = (np.concatenate(grams) >> np.uint64(44)).astype(np.int64)
             seen += np.bincount(places, minlength=COUNTERS).astype(np.uint32)
@@ -64,16 +82,16 @@ def _signatures(n: int):
             spread = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(spreads or [[]]).astype(np.int32)), RANGES)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_code"), pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()),
-                 spread.cast(pa.list_(pa.int32())), nothing.cast(pa.int32()), nothing.cast(pa.binary())],
-                ["doc_id", "text_code", "n_shingles", "set_code", "spread", "chunk", "counts"],
+                 spread.cast(pa.list_(pa.int32())), pa.array(parities, pa.binary()), nothing.cast(pa.int32()), nothing.cast(pa.binary())],
+                ["doc_id", "text_code", "n_shingles", "set_code", "spread", "parity", "chunk", "counts"],
             )
         if seen.any():
             chunks = COUNTERS // COUNTER_CHUNK
             nothing = pa.nulls(chunks)
             yield pa.RecordBatch.from_arrays(
-                [nothing.cast(pa.int64())] * 4 + [nothing.cast(pa.list_(pa.int32())), pa.array(range(chunks), pa.int32()),
+                [nothing.cast(pa.int64())] * 4 + [nothing.cast(pa.list_(pa.int32())), nothing.cast(pa.binary()), pa.array(range(chunks), pa.int32()),
                  pa.array([x.tobytes() for x in seen.reshape(chunks, -1)], pa.binary())],
-                ["doc_id", "text_code", "n_shingles", "set_code", "spread", "chunk", "counts"],
+                ["doc_id", "text_code", "n_shingles", "set_code", "spread", "parity", "chunk", "counts"],
             )
 
     return signatures
@@ -143,13 +161,29 @@ def _similar(n: int, percent: int):
     return similar
 
 
+def _near(percent: int):
+    """Pairs that can still be similar, given how many n-grams at least only one of the two has."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size_a").to_numpy().astype(np.int64) + batch.column("size_b").to_numpy()
+            apart = [_differing(*x) for x in zip(*[batch.column(x).to_pylist() for x in ("parity_a", "parity_b")])]
+            possible = (sizes - np.array(apart, np.int64)) * (100 + percent) >= 2 * percent * sizes
+            yield batch.select(["a", "b", "size_a", "size_b"]).filter(pa.array(possible))
+
+    return near
+
+
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs that also pass the filter on how their n-grams spread over the hash ranges."""
+    """Distinct pairs that also pass the filters on how their n-grams spread over hash ranges and places."""
     pairs = pairs.distinct()
     for side in "ab":
         pairs = pairs.join(nodes.select(F.col("code").alias(side), F.col("spread").alias(f"spread_{side}")), side)
     shared = "aggregate(zip_with(spread_a, spread_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
-    return pairs.where(f"{100 + percent} * {shared} >= {percent} * (size_a + size_b)").select("a", "b", "size_a", "size_b")
+    pairs = pairs.where(f"{100 + percent} * {shared} >= {percent} * (size_a + size_b)").select("a", "b", "size_a", "size_b")
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("code").alias(side), F.col("parity").alias(f"parity_{side}")), side)
+    return pairs.select("a", "b", "size_a", "size_b", "parity_a", "parity_b").mapInArrow(_near(percent), "a long, b long, size_a int, size_b int")
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -161,7 +195,7 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough. Texts are moved, not their sets, which are several times larger."""
-    wanted = pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct().join(nodes, "code")
+    wanted = pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct().join(nodes.select("code", "doc_id", "text_code"), "code")
     texts = _texts_of(docs, wanted)
     joined = pairs.select("a", "b").join(texts.select(F.col("code").alias("b"), F.col("text").alias("text_b")), "b")
     joined = joined.join(texts.select(F.col("code").alias("a"), F.col("text").alias("text_a")), "a")
@@ -171,8 +205,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, perce
 def _nodes(rows: DataFrame) -> DataFrame:
     """One row per distinct set, with one of the documents that have it."""
     first = F.min(F.struct("doc_id", "text_code")).alias("first")
-    nodes = rows.groupBy(F.col("set_code").alias("code")).agg(first, F.first("spread").alias("spread"))
-    return stored(nodes.select("code", "first.*", "spread"), "ngram-nodes")
+    nodes = rows.groupBy(F.col("set_code").alias("code")).agg(first, F.first("spread").alias("spread"), F.first("parity").alias("parity"))
+    return stored(nodes.select("code", "first.*", "spread", "parity"), "ngram-nodes")
 
 
 def _meetings(docs: DataFrame, n: int, percent: int, levels) -> DataFrame:

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 #: Bytes hashed at a time; keeps the work arrays at a few dozen MB however long a text is.
 CHUNK_BYTES = 1 << 20
 
-#: Text of a batch worked on at a time; a longer text is worked on alone.
-PIECE_BYTES = 1 << 23
+#: Text of a batch worked on at a time, so little that its work arrays stay in the cache; a longer text is worked on alone.
+PIECE_BYTES = 1 << 19
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True

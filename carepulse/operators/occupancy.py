@@ -10,6 +10,8 @@ from carepulse.functions.rounding import ratio_half_up
 
 #: Days after a discharge within which another admission is a readmission.
 SOON = 30
+#: Stays that a task puts in order at a time; more stays are dealt to more tasks.
+STAYS_PER_TASK = 250_000
 
 
 def merged_stays(stays: DataFrame, keys: list[str]) -> DataFrame:
@@ -22,12 +24,12 @@ def merged_stays(stays: DataFrame, keys: list[str]) -> DataFrame:
     return runs.groupBy(*keys, "run").agg(F.min("since").alias("since"), F.max("until").alias("until")).drop("run")
 
 
-def patients_by_month(stays: DataFrame, year: int) -> DataFrame:
+def patients_by_month(stays: DataFrame, year: int, tasks: int) -> DataFrame:
     """(facility_id, year_month, patient_days, peak_patients) of the months of a year with a patient.
 
     The starts and ends of all stays are added up per facility and day. Between two such days the number of patients
     doesn't change, so no stay is ever spread over its days. A day without change at the start of each month carries the
-    number over from the month before.
+    number over from the month before. Facilities are dealt to `tasks` tasks.
     """
     first, end = F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year + 1}-01-01").cast("date")
     inside = stays.select("facility_id", F.greatest("since", first).alias("since"), F.least("until", end).alias("until"))
@@ -35,7 +37,7 @@ def patients_by_month(stays: DataFrame, year: int) -> DataFrame:
     changes = inside.filter("since < until").select("facility_id", change.alias("x")).groupBy("facility_id", "x.day").agg(F.sum("x.by").alias("by"))
     months = F.explode(F.sequence(first, end, F.expr("interval 1 month"))).alias("day")
     starts = changes.select("facility_id").distinct().select("facility_id", months, F.lit(0).cast("long").alias("by"))
-    days = changes.union(starts).groupBy("facility_id", "day").agg(F.sum("by").alias("by"))
+    days = changes.union(starts).repartition(tasks, "facility_id").groupBy("facility_id", "day").agg(F.sum("by").alias("by"))
     order = Window.partitionBy("facility_id").orderBy("day")
     days = days.withColumn("patients", F.sum("by").over(order)).withColumn("days", F.date_diff(F.lead("day").over(order), "day"))
     found = days.filter("patients > 0").groupBy("facility_id", (F.year("day") * 100 + F.month("day")).alias("year_month"))
@@ -52,7 +54,9 @@ def bed_occupancy(admissions: DataFrame, bronze_beds: DataFrame, year: int) -> D
     dated = admissions.filter("facility_id is not null and discharged_on >= admitted_on")
     until = F.greatest("discharged_on", F.date_add("admitted_on", 1)).alias("until")
     stays = dated.select("facility_id", "N_AIH", F.col("admitted_on").alias("since"), until)
-    patients = patients_by_month(merged_stays(stays, ["facility_id", "N_AIH"]), year)
+    tasks = 1 + stays.count() // STAYS_PER_TASK
+    stays = merged_stays(stays.repartition(tasks, "facility_id", "N_AIH"), ["facility_id", "N_AIH"])
+    patients = patients_by_month(stays, year, tasks)
     beds = bronze_beds.select(whole_number("CNES").alias("facility_id"), F.col("COMP").alias("year_month"), "LEITOS_EXISTENTES")
     beds = beds.filter("facility_id is not null").groupBy("facility_id", "year_month").agg(F.avg("LEITOS_EXISTENTES").alias("beds"))
     both = patients.join(beds, ["facility_id", "year_month"], "full").fillna(0, ["patient_days", "peak_patients"])

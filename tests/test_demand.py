@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
@@ -105,6 +106,18 @@ def test_beds_are_counted_once_a_day(spark):
     assert whole.groupBy().sum("patient_days").first()[0] == 366
 
 
+def test_more_stays_are_dealt_to_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(occupancy, "STAYS_PER_TASK", 3)
+    rows = [(k % 4, str(k // 2), _day("2024-01-01"), _day("2024-01-03")) for k in range(40)]
+    rows = spark.createDataFrame(rows, "facility_id int, N_AIH string, admitted_on date, discharged_on date")
+    found = occupancy.bed_occupancy(rows, spark.createDataFrame([], "CNES string, COMP int, LEITOS_EXISTENTES int"), 2024)
+    assert _rows(found, "facility_id", "patient_days", "peak_patients") == [(k, 20, 10) for k in range(4)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(facility_id#\d+, N_AIH#\d+, 14\)", plan)
+    assert re.search(r"hashpartitioning\(facility_id#\d+, 14\)", plan)
+
+
 def test_readmissions_need_another_authorisation_within_30_days(spark):
     stays = [
         ("1", 1, "2024-01-01", "2024-01-10", "p", None),

@@ -56,12 +56,18 @@ class FrequencyTable:
     def starts(self) -> np.ndarray:
         return np.cumsum(self.shares) - self.shares
 
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        """Where each of the ids lies in the table."""
+        known = np.zeros(int(self.ids.max(initial=0)) + 1, dtype=np.int32)
+        known[self.ids] = np.arange(len(self.ids))
+        return known[ids]
+
 
 def encode_block(ids: np.ndarray, table: FrequencyTable) -> dict:
     """Code words, final states and checkpoints of a block's ids."""
     lanes = int(min(LANES, 1 << max(0, (len(ids) // 64).bit_length() - 1)))
     steps = -(-len(ids) // lanes)
-    places = np.searchsorted(table.ids, ids)
+    places = table.places(ids)
     filler = int(np.argmax(table.shares))
     places = np.concatenate([places, np.full(steps * lanes - len(ids), filler)]).reshape(steps, lanes)
     shares, starts = table.shares[places], table.starts()[places]

@@ -7,6 +7,10 @@ group of segmentations can be drawn before the group is opened.
 
 Pieces never reach over words, so the search goes from word to word. The ways through a word are worked out once and
 listed from likely to unlikely, as far as draws ask for them.
+
+Only texts of a few words need the search. In a longer one no segmentation is likely, so independent draws hardly ever
+meet: those of many texts are made together, and one that repeats an earlier one is made again. Drawing like this gives
+the same probabilities as the search, and the noisy values follow from the drawn probabilities.
 """
 
 from __future__ import annotations
@@ -18,17 +22,19 @@ import re
 import zlib
 from array import array
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from random import Random
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from carepulse.llm.lattice import PieceTree, WordLattices
+from carepulse.llm.words import pieces
 from carepulse.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -44,6 +50,14 @@ LISTED, SHORT = 256, 16
 SHARED_END = 3
 #: Draws from the groups before a way that isn't closed is looked for in order.
 TRIES = 64
+#: Log weight of each byte of a character that has no piece.
+UNKNOWN_BYTE = -SHARPNESS * math.log(40_000)
+#: Texts are drawn without a search if all draws together have at most this probability.
+COMMON = 0.9
+#: Bytes of the texts that are drawn together.
+TOGETHER = 1 << 18
+#: Rows that are decoded together.
+DECODED = 256
 #: A word with the spaces before it; pieces never reach beyond.
 CHUNK = re.compile("▁*[^▁]+|▁+")
 COLUMNS = "doc_id long, sample int, n_tokens long, log_probability double, inclusion double, ids array<int>"
@@ -143,6 +157,7 @@ class LatticeSampler:
         self.pieces = {self.model.id_to_piece(k): (k, -SHARPNESS * math.log(2 - self.model.get_score(k))) for k in plain}
         self.longest = max(map(len, self.pieces))
         self.bytes = [self.model.piece_to_id(f"<0x{k:02X}>") for k in range(256)]
+        self.tree = PieceTree(self.pieces, UNKNOWN_BYTE)
         self.begun = {piece[:size] for piece in self.pieces for size in range(1, len(piece))}
         self._forget()
 
@@ -170,7 +185,7 @@ class LatticeSampler:
                     options.append((weight + totals[place + size], size, (number,)))
                 elif size == 1:
                     raw = tuple(self.bytes[x] for x in part.encode("utf-8", "replace"))
-                    options.append((totals[place + 1] - SHARPNESS * math.log(40_000) * len(raw), 1, raw))
+                    options.append((totals[place + 1] + UNKNOWN_BYTE * len(raw), 1, raw))
                 elif part not in self.begun:
                     break
             top = max(options)[0]
@@ -260,10 +275,65 @@ class LatticeSampler:
         limit = -waiting[0][0] if waiting else -math.inf
         return [(np.frombuffer(b"".join(path), dtype=np.int32), chance, 1.0 if chance - limit > 700 else -math.expm1(-math.exp(chance - limit))) for chance, path in found]
 
+    def sample_all(self, texts: list[str], count: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+        """As `sample` for each text with its own seed, whatever the other texts are."""
+        parts = [CHUNK.findall(self.model.normalize(text)) for text in texts]
+        numbers = {word: k for k, word in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
+        words = np.fromiter(map(numbers.get, chain.from_iterable(parts)), dtype=np.int64)
+        if not len(words):
+            return [self.sample(text, count, seed) for text, seed in zip(texts, seeds)]
+        lattices = WordLattices(self.tree, list(numbers))
+        lengths = np.fromiter(map(len, numbers), dtype=np.int64, count=len(numbers))[words]
+        bounds = np.cumsum([0, *map(len, parts)])
+        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        likeliest = np.exp(np.bincount(owners, lattices.likeliest(lengths, words), len(texts)))
+        drawn: list[list[tuple[np.ndarray, float]]] = [[] for _ in texts]
+        randoms = [np.random.default_rng(seed) for seed in seeds]
+        waiting = np.flatnonzero(count * likeliest <= COMMON)
+        while len(waiting):
+            own = np.concatenate([np.arange(bounds[k], bounds[k + 1]) for k in waiting])
+            ends = np.cumsum(np.bincount(owners[own], lengths[own], len(texts))[waiting]).astype(np.int64)
+            noise = np.concatenate([randoms[k].random(size) for k, size in zip(waiting, np.diff(ends, prepend=0))])
+            begins, options = lattices.draw(words[own], lengths[own], noise)
+            text = np.searchsorted(ends, begins, side="right")
+            chances = np.bincount(text, lattices.chances[options], len(waiting))
+            ids, sizes = self._ids(lattices.ids[options], begins, chain.from_iterable(parts[k] for k in waiting))
+            cuts = np.cumsum(np.bincount(text, sizes, len(waiting))).astype(np.int64)
+            for k, chance, way in zip(waiting.tolist(), chances.tolist(), np.split(ids, cuts[:-1])):
+                if not any(np.array_equal(way, x) for x, _ in drawn[k]):
+                    drawn[k].append((way, chance))
+            waiting = np.array([k for k in waiting.tolist() if len(drawn[k]) < count], dtype=np.int64)
+        return [
+            _with_inclusion(found, random) if found else self.sample(text, count, seed)
+            for found, random, text, seed in zip(drawn, randoms, texts, seeds)
+        ]
+
+    def _ids(self, ids: np.ndarray, begins: np.ndarray, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids with those of its bytes for each unknown character (-1), and how many each one became."""
+        sizes, unknown = np.ones(len(ids), dtype=np.int64), np.flatnonzero(ids < 0)
+        if len(unknown):
+            text = "".join(words)
+            raw = [text[k].encode("utf-8", "replace") for k in begins[unknown].tolist()]
+            sizes[unknown] = list(map(len, raw))
+            ids = np.repeat(ids, sizes)
+            ids[ids < 0] = np.array(self.bytes, dtype=np.int32)[np.frombuffer(b"".join(raw), dtype=np.uint8)]
+        return ids, sizes
+
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
 
 
+def _with_inclusion(found: list[tuple[np.ndarray, float]], random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
+    """Adds the chance of being among so many drawn, given the largest noisy value of all that weren't.
+
+    exp(-value) of the largest noisy values grows from one draw to the next by an exponential variable, divided by the
+    probability that the earlier draws left.
+    """
+    left = 1 - np.cumsum([0.0, *(math.exp(chance) for _, chance in found)])
+    limit = float((random.exponential(size=len(left)) / left).sum())
+    return [(ids, chance, -math.expm1(-math.exp(chance) * limit)) for ids, chance in found]
+
+
 def _unrolled(path: tuple | None) -> bytes:
     parts = []
     while path:
@@ -286,17 +356,21 @@ def sampled_segmentations(docs: DataFrame, model: str, count: int = SAMPLES, see
     ids; so repeated rows give repeated results, and rows without doc_id share one key.
     """
 
-    def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = lattice_sampler(model)
-        for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                key = None if pd.isna(doc_id) else int(doc_id)
-                for place, (ids, chance, inclusion) in enumerate(sampler.sample(text or "", count, zlib.crc32(f"{seed}:{key}".encode()))):
-                    rows.append((key, place, len(ids), chance, inclusion, ids))
-            yield pd.DataFrame(rows, columns=[x.split()[0] for x in COLUMNS.split(", ")]).astype({"doc_id": "Int64"})
+        for batch in pieces(batches, TOGETHER):
+            doc_ids = batch.column("doc_id")
+            seeds = [zlib.crc32(f"{seed}:{key}".encode()) for key in doc_ids.to_pylist()]
+            found = sampler.sample_all([x or "" for x in batch.column("text").to_pylist()], count, seeds)
+            owners = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))
+            places = np.concatenate([np.arange(len(ways), dtype=np.int32) for ways in found])
+            ids, chances, inclusions = zip(*chain.from_iterable(found))
+            sizes = np.fromiter(map(len, ids), dtype=np.int64)
+            bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            columns = [doc_ids.take(owners), places, sizes, chances, inclusions, pa.ListArray.from_arrays(bounds, np.concatenate(ids))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[x.split()[0] for x in COLUMNS.split(", ")])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(sample, COLUMNS)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sample, COLUMNS)
 
 
 def decoded_texts(segmentations: DataFrame, model: str) -> DataFrame:
@@ -311,8 +385,12 @@ def decoded_texts(segmentations: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_file=model)
         for batch in batches:
-            texts = [processor.decode(x.as_py()) if x.is_valid and len(x) else "" if x.is_valid else None for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*kept, "decoded"])
+            for first in range(0, len(batch), DECODED):
+                own = batch.slice(first, DECODED)
+                lists = own.column("ids")
+                ids, bounds, known = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist(), lists.is_valid().to_pylist()
+                texts = [processor.decode(ids[a:b].tolist()) if valid and a < b else "" if valid else None for a, b, valid in zip(bounds, bounds[1:], known)]
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(texts, pa.string())], names=[*kept, "decoded"])
 
     return rows.mapInArrow(decode, schema)
 

@@ -14,6 +14,7 @@ from carepulse.sources.tables import (
     scan_file_family,
     scan_parquet_files,
     union_by_name,
+    write_partitioned,
 )
 
 
@@ -30,6 +31,16 @@ def test_extracts_align_by_name(spark, tmp_path):
     assert sorted(r.A for r in out.collect()) == ["1", "3"]
 
 
+def test_partitions_are_written_whole_beyond_the_open_ones(spark, tmp_path):
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(limit)
+    rows = spark.range(0, 400, 1, 1).selectExpr("id", "cast(id % 40 as string) as part")
+    write_partitioned(spark, rows.write, ["part"], str(tmp_path / "rows"))
+    assert spark.conf.get(limit) == before
+    found = spark.read.schema("id long, part string").parquet(str(tmp_path / "rows")).collect()
+    assert sorted((r.id, r.part) for r in found) == [(k, str(k % 40)) for k in range(400)]
+
+
 def test_file_family_filter(spark, tmp_path):
     folder = str(tmp_path / "landing")
     os.makedirs(folder)

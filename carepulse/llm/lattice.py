@@ -90,10 +90,8 @@ class WordLattices:
                 found.append((places[fits], distance[fits], ids[fits], tree.weights[nodes[fits]]))
             kept = np.flatnonzero((nodes >= 0) & (nodes < tree.inner) & (distance > size))
             places, at, distance, nodes = places[kept], at[kept], distance[kept], nodes[kept]
-        options = np.zeros(self.first[-1] + 1, dtype=np.int64)
-        for own, *_ in found:
-            options[own + 1] += 1
-        self.options = np.cumsum(options)
+        options = np.bincount(np.concatenate([own for own, *_ in found]), minlength=self.first[-1])
+        self.options = np.concatenate([[0], np.cumsum(options)])
         total, free = self.options[-1], self.options[:-1].copy()
         self.sizes, self.ids = np.empty(total, dtype=np.int32), np.empty(total, dtype=np.int32)
         self.weights, self.after = np.empty(total), np.empty(total, dtype=np.int64)

@@ -22,12 +22,13 @@ import re
 import zlib
 from array import array
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ CHUNK = re.compile("▁*[^▁]+|▁+")
 COLUMNS = "doc_id long, sample int, n_tokens long, log_probability double, inclusion double, ids array<int>"
 
 _SAMPLERS: dict[str, "LatticeSampler"] = {}
+_TEXTS: dict[str, "PieceTexts"] = {}
 
 
 def model_path(folder: str | None = None) -> str:
@@ -70,6 +72,11 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _plain_pieces(model: sentencepiece.SentencePieceProcessor) -> list[int]:
+    """Ids of the pieces that stand for their own characters."""
+    return [k for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))]
+
+
 class WordWays:
     """All ways through a word, as (log probability, ids as 32-bit integers).
 
@@ -152,9 +159,7 @@ class LatticeSampler:
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        ids = range(self.model.get_piece_size())
-        plain = [k for k in ids if not (self.model.is_control(k) or self.model.is_unknown(k) or self.model.is_byte(k) or self.model.is_unused(k))]
-        self.pieces = {self.model.id_to_piece(k): (k, -SHARPNESS * math.log(2 - self.model.get_score(k))) for k in plain}
+        self.pieces = {self.model.id_to_piece(k): (k, -SHARPNESS * math.log(2 - self.model.get_score(k))) for k in _plain_pieces(self.model)}
         self.longest = max(map(len, self.pieces))
         self.bytes = [self.model.piece_to_id(f"<0x{k:02X}>") for k in range(256)]
         self.tree = PieceTree(self.pieces, UNKNOWN_BYTE)
@@ -277,14 +282,15 @@ class LatticeSampler:
 
     def sample_all(self, texts: list[str], count: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
         """As `sample` for each text with its own seed, whatever the other texts are."""
-        parts = [CHUNK.findall(self.model.normalize(text)) for text in texts]
-        numbers = {word: k for k, word in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
-        words = np.fromiter(map(numbers.get, chain.from_iterable(parts)), dtype=np.int64)
-        if not len(words):
+        normalized = [self.model.normalize(text) for text in texts]
+        parts = _chunks(normalized)
+        found = parts.flatten().dictionary_encode()
+        if not len(found):
             return [self.sample(text, count, seed) for text, seed in zip(texts, seeds)]
-        lattices = WordLattices(self.tree, list(numbers))
-        lengths = np.fromiter(map(len, numbers), dtype=np.int64, count=len(numbers))[words]
-        bounds = np.cumsum([0, *map(len, parts)])
+        words = found.indices.to_numpy().astype(np.int64)
+        lattices = WordLattices(self.tree, found.dictionary.to_numpy(zero_copy_only=False).tolist())
+        lengths = pc.utf8_length(found.dictionary).to_numpy().astype(np.int64)[words]
+        bounds = parts.offsets.to_numpy().astype(np.int64)
         owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
         likeliest = np.exp(np.bincount(owners, lattices.likeliest(lengths, words), len(texts)))
         drawn: list[list[tuple[np.ndarray, float]]] = [[] for _ in texts]
@@ -297,7 +303,7 @@ class LatticeSampler:
             begins, options = lattices.draw(words[own], lengths[own], noise)
             text = np.searchsorted(ends, begins, side="right")
             chances = np.bincount(text, lattices.chances[options], len(waiting))
-            ids, sizes = self._ids(lattices.ids[options], begins, chain.from_iterable(parts[k] for k in waiting))
+            ids, sizes = self._ids(lattices.ids[options], begins, [normalized[k] for k in waiting])
             cuts = np.cumsum(np.bincount(text, sizes, len(waiting))).astype(np.int64)
             for k, chance, way in zip(waiting.tolist(), chances.tolist(), np.split(ids, cuts[:-1])):
                 if not any(np.array_equal(way, x) for x, _ in drawn[k]):
@@ -308,11 +314,11 @@ class LatticeSampler:
             for found, random, text, seed in zip(drawn, randoms, texts, seeds)
         ]
 
-    def _ids(self, ids: np.ndarray, begins: np.ndarray, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _ids(self, ids: np.ndarray, begins: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids with those of its bytes for each unknown character (-1), and how many each one became."""
         sizes, unknown = np.ones(len(ids), dtype=np.int64), np.flatnonzero(ids < 0)
         if len(unknown):
-            text = "".join(words)
+            text = "".join(texts)
             raw = [text[k].encode("utf-8", "replace") for k in begins[unknown].tolist()]
             sizes[unknown] = list(map(len, raw))
             ids = np.repeat(ids, sizes)
@@ -323,6 +329,13 @@ class LatticeSampler:
         return self.model.decode(ids)
 
 
+def _chunks(texts: list[str]) -> pa.ListArray:
+    """The words of normalized texts as CHUNK finds them; splitting is faster where single spaces part them."""
+    if any(not text or "▁▁" in text or "\0" in text for text in texts):
+        return pa.array([CHUNK.findall(text) for text in texts], pa.list_(pa.string()))
+    return pc.split_pattern(pa.array([text[0] + text[1:].replace("▁", "\0▁") for text in texts], pa.string()), "\0")
+
+
 def _with_inclusion(found: list[tuple[np.ndarray, float]], random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
     """Adds the chance of being among so many drawn, given the largest noisy value of all that weren't.
 
@@ -342,6 +355,55 @@ def _unrolled(path: tuple | None) -> bytes:
     return array("i", [x for ids in reversed(parts) for x in ids]).tobytes()
 
 
+class PieceTexts:
+    """Decodes many lists of ids at once.
+
+    A plain piece stands for the same text wherever it follows other text, and for its own at the beginning, so both are
+    looked up, as are single bytes. Lists with other ids, without text in their first piece or with bytes that make no
+    characters go to the model.
+    """
+
+    def __init__(self, path: str):
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        count = self.model.get_piece_size()
+        inner, firsts = [b""] * count, [b""] * count
+        for k in _plain_pieces(self.model):
+            inner[k], firsts[k] = self.model.id_to_piece(k).replace("▁", " ").encode(), self.model.decode([k]).encode()
+        self.bytes = np.array([self.model.is_byte(k) for k in range(count)])
+        for k in np.flatnonzero(self.bytes).tolist():
+            inner[k] = firsts[k] = bytes([int(self.model.id_to_piece(k)[3:5], 16)])
+        self.known, self.begins = (np.array([bool(x) for x in texts]) for texts in (inner, firsts))
+        self.texts = pa.array([*inner, *firsts], pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list; null for null."""
+        bounds = lists.offsets.to_numpy()
+        ids = lists.values.to_numpy(zero_copy_only=False)[bounds[0] : bounds[-1]].astype(np.uint32)
+        bounds = bounds - bounds[0]
+        filled = np.flatnonzero(np.diff(bounds))
+        firsts = bounds[filled]
+        others = np.zeros(len(lists), dtype=bool)
+        others[filled] = ~self.begins[ids[firsts]]
+        others[self._owners(bounds, ~self.known[ids])] = True
+        places = ids.astype(np.int32)
+        places[firsts] += len(self.known)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self.texts.take(pa.array(places))), b"")
+        try:
+            texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            others[self._owners(bounds, self.bytes[ids])] = True
+        if others.any():
+            decoded = [self.model.decode(ids[bounds[k] : bounds[k + 1]].tolist()).encode() for k in np.flatnonzero(others)]
+            texts = pc.replace_with_mask(texts, pa.array(others), pa.array(decoded, pa.binary()))
+        texts = texts.cast(pa.string())
+        return pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.string())) if lists.null_count else texts
+
+    @staticmethod
+    def _owners(bounds: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        """The lists that the marked ids belong to."""
+        return np.searchsorted(bounds, np.flatnonzero(marked), side="right") - 1
+
+
 def lattice_sampler(path: str) -> LatticeSampler:
     """This worker's sampler of a model file, kept from one task to the next."""
     if path not in _SAMPLERS:
@@ -349,6 +411,13 @@ def lattice_sampler(path: str) -> LatticeSampler:
     return _SAMPLERS[path]
 
 
+def piece_texts(path: str) -> PieceTexts:
+    """This worker's decoder of a model file, kept from one task to the next."""
+    if path not in _TEXTS:
+        _TEXTS[path] = PieceTexts(path)
+    return _TEXTS[path]
+
+
 def sampled_segmentations(docs: DataFrame, model: str, count: int = SAMPLES, seed: int = 0) -> DataFrame:
     """`count` different segmentations of each text of (doc_id, text), or all if there are fewer, in order drawn.
 
@@ -383,14 +452,11 @@ def decoded_texts(segmentations: DataFrame, model: str) -> DataFrame:
     schema = StructType([*rows.schema.fields, StructField("decoded", StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = sentencepiece.SentencePieceProcessor(model_file=model)
+        texts = piece_texts(model)
         for batch in batches:
             for first in range(0, len(batch), DECODED):
                 own = batch.slice(first, DECODED)
-                lists = own.column("ids")
-                ids, bounds, known = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist(), lists.is_valid().to_pylist()
-                texts = [processor.decode(ids[a:b].tolist()) if valid and a < b else "" if valid else None for a, b, valid in zip(bounds, bounds[1:], known)]
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(texts, pa.string())], names=[*kept, "decoded"])
+                yield pa.RecordBatch.from_arrays([*own.columns, texts.decode(own.column("ids"))], names=[*kept, "decoded"])
 
     return rows.mapInArrow(decode, schema)
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm.tokens import tokenizer_path, word_encoder
+from carepulse.llm.words import pieces
 from carepulse.sources.tables import read_table
 
 CAPACITY = 4096
@@ -79,9 +80,11 @@ class HarmonicPacker:
                 room -= len(ids) // 4
             self._close(chosen)
 
-    def taken(self) -> pd.DataFrame:
+    def taken(self) -> pa.RecordBatch:
+        """The rows placed since the last call."""
         rows, self.rows = self.rows, []
-        return pd.DataFrame(rows, columns=[x.split()[0] for x in COLUMNS.split(", ")])
+        names = [x.split()[0] for x in COLUMNS.split(", ")]
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)] or [pa.array([], pa.int64())] * len(names), names)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT, capacity: int = CAPACITY) -> DataFrame:
@@ -93,19 +96,19 @@ def packed_sequences(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT
     sequences in a range of their own; a repeated task gives the same rows again.
     """
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         packer = HarmonicPacker(TaskContext.get().partitionId() << 40, capacity)
         last = end.to_bytes(4, "little")
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                packer.add(None if pd.isna(doc_id) else int(doc_id), encoder.encode(text) + last)
-            yield packer.taken().astype({"doc_id": "Int64"})
+        for batch in pieces(batches):
+            for doc_id, text in zip(*[x.to_pylist() for x in batch.columns]):
+                packer.add(doc_id, encoder.encode(text) + last)
+            yield packer.taken()
         packer.finish()
-        yield packer.taken().astype({"doc_id": "Int64"})
+        yield packer.taken()
 
     columns = [F.col("doc_id").cast("long"), F.col("text").cast("string")]
-    return docs.select(*columns).mapInPandas(pack, COLUMNS)
+    return docs.select(*columns).mapInArrow(pack, COLUMNS)
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,7 +64,6 @@ CHUNK = re.compile("▁*[^▁]+|▁+")
 COLUMNS = "doc_id long, sample int, n_tokens long, log_probability double, inclusion double, ids array<int>"
 
 _SAMPLERS: dict[str, "LatticeSampler"] = {}
-_TEXTS: dict[str, "PieceTexts"] = {}
 
 
 def model_path(folder: str | None = None) -> str:
@@ -411,13 +410,6 @@ def lattice_sampler(path: str) -> LatticeSampler:
     return _SAMPLERS[path]
 
 
-def piece_texts(path: str) -> PieceTexts:
-    """This worker's decoder of a model file, kept from one task to the next."""
-    if path not in _TEXTS:
-        _TEXTS[path] = PieceTexts(path)
-    return _TEXTS[path]
-
-
 def sampled_segmentations(docs: DataFrame, model: str, count: int = SAMPLES, seed: int = 0) -> DataFrame:
     """`count` different segmentations of each text of (doc_id, text), or all if there are fewer, in order drawn.
 
@@ -438,6 +430,7 @@ def sampled_segmentations(docs: DataFrame, model: str, count: int = SAMPLES, see
             bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             columns = [doc_ids.take(owners), places, sizes, chances, inclusions, pa.ListArray.from_arrays(bounds, np.concatenate(ids))]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[x.split()[0] for x in COLUMNS.split(", ")])
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sample, COLUMNS)
 
@@ -452,11 +445,13 @@ def decoded_texts(segmentations: DataFrame, model: str) -> DataFrame:
     schema = StructType([*rows.schema.fields, StructField("decoded", StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = piece_texts(model)
+        texts = PieceTexts(model)
         for batch in batches:
             for first in range(0, len(batch), DECODED):
                 own = batch.slice(first, DECODED)
                 yield pa.RecordBatch.from_arrays([*own.columns, texts.decode(own.column("ids"))], names=[*kept, "decoded"])
+        # A waiting worker keeps no memory that other tasks need.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(decode, schema)
 

@@ -277,12 +277,11 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> Dat
 
     meetings = stored(_meetings(known, n, percent, levels), "ngram-meetings")
     tried = stored(_plausible(_pairs(_with_leads(meetings), percent), nodes, percent), "ngram-pairs")
-    links = stored(_verified(tried, known, nodes, n, percent), "ngram-links")
-    groups = connected_components(links, "a", "b")
+    groups = connected_components(_verified(tried, known, nodes, n, percent), "a", "b")
     rest = _plausible(_pairs(_between_groups(meetings, groups), percent), nodes, percent).join(tried, ["a", "b"], "left_anti")
     rest = stored(rest, "ngram-pairs")
     if not rest.isEmpty():
-        groups = connected_components(links.union(_verified(rest, known, nodes, n, percent)), "a", "b")
+        groups = connected_components(groups.union(_verified(rest, known, nodes, n, percent)), "node", "root")
 
     groups = nodes.join(groups, F.col("code") == F.col("node"), "left").select("code", "doc_id", F.coalesce("root", "code").alias("root"))
     smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from carepulse.sources.tables import stored
 
+#: Links in a file of a round, if each core has one.
+LINKS_PER_FILE = 1_000_000
+
 
 def _distinct_links(df: DataFrame, node: str, other: str) -> DataFrame:
     return df.select(F.col(node).alias("node"), F.col(other).alias("root")).where("node > root").distinct()
@@ -33,8 +36,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Nodes that are the root of their component, alone or not, have no row. Nulls link nothing. Each round joins
     nodes to the smallest neighbour known so far (the alternating large-star and small-star steps of Kiveris and
     others, 2014), which needs a number of rounds about logarithmic in the longest path; the links of each round are
-    written to the shared folder, and only their count and checksum reach the driver.
+    written to the shared folder, in as few files as their number allows, and only their count and checksum reach the
+    driver.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
     links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where(f"{a} <> {b}").distinct()
     links = stored(links, "links")
     before = None
@@ -43,4 +48,5 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         if now[0] == 0 or now == before:
             return links
         before = now
-        links = stored(_small_star(_large_star(links)), "links")
+        files = max(cores, now[0] // LINKS_PER_FILE)
+        links = stored(_small_star(_large_star(links)).coalesce(files), "links")
